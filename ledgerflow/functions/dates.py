@@ -1,10 +1,11 @@
 """Date expressions for statement text.
 
-Statements print dates like ``Jul 22, 2023``.  Parsing is built from a regular
-expression and a month lookup rather than a locale-dependent pattern, so that
-the accepted language is exactly: a three-letter English month abbreviation in
-any case, one space, a one- or two-digit day, a comma, one space and a
-four-digit year, naming a real calendar day.
+Statements print dates like ``Jul 22, 2023``.  The accepted language is
+exactly: a three-letter English month abbreviation in any case, one space, a
+one- or two-digit day, a comma, one space and a four-digit year, naming a real
+calendar day.  A regular expression fixes the shape; Spark's date parser,
+which is strict, case-insensitive and uses English month names whatever the
+machine's locale, checks the calendar.
 """
 
 from __future__ import annotations
@@ -14,32 +15,16 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import _col, unicode_trim
 
-# English month abbreviations, January to December, upper case and run together;
-# the month number of an abbreviation is (position + 2) / 3.
-_MONTH_ABBREVIATIONS = "JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC"
+STATEMENT_PATTERN = "MMM d, yyyy"
+_STATEMENT_FORM = r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$"
 
-# English month names, January to December.
-_MONTH_NAMES = [
-    "JANUARY", "FEBRUARY", "MARCH", "APRIL", "MAY", "JUNE",
-    "JULY", "AUGUST", "SEPTEMBER", "OCTOBER", "NOVEMBER", "DECEMBER",
+# Further forms tried, in order, when the format is not declared.
+_MIXED_FORMS = [
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    (r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$", "MMMM d, yyyy"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
 ]
 
-_STATEMENT_FORM = r"^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})$"
-_ISO_FORM = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_LONG_FORM = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
-_SLASH_FORM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-
-
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    """A date from text parts; null unless they name a real calendar day."""
-    iso = F.concat_ws("-", year, month.cast("string"), day)
-    return F.try_to_date(iso, "y-M-d")
-
-
-def _abbrev_month(text: Column) -> Column:
-    pos = F.instr(F.lit(_MONTH_ABBREVIATIONS), F.upper(text))
-    return F.when((F.length(text) == 3) & (pos % 3 == 1), F.floor((pos + 2) / 3))
-
 
 def parse_statement_date(c: Column | str) -> Column:
     """``Jul 4, 2024``, ``Jul 04, 2024`` or ``JUL 4, 2024`` to 2024-07-04.
@@ -50,11 +35,7 @@ def parse_statement_date(c: Column | str) -> Column:
 def parse_statement_date_trimmed(t: Column | str) -> Column:
     """``parse_statement_date`` of text already trimmed of white space."""
     t = _col(t)
-    ok = t.rlike(_STATEMENT_FORM)
-    month = _abbrev_month(F.regexp_extract(t, _STATEMENT_FORM, 1))
-    day = F.regexp_extract(t, _STATEMENT_FORM, 2)
-    year = F.regexp_extract(t, _STATEMENT_FORM, 3)
-    return F.when(ok & month.isNotNull(), _ymd(year, month, day))
+    return F.when(t.rlike(_STATEMENT_FORM), F.try_to_date(t, STATEMENT_PATTERN))
 
 
 def date_is_missing(c: Column | str) -> Column:
@@ -70,25 +51,9 @@ def statement_date_error(c: Column | str) -> Column:
 
 def parse_mixed_date(c: Column | str) -> Column:
     """Try, in order: the statement form (``Jul 4, 2024``), ``yyyy-MM-dd``,
-    the full month name (``July 4, 2024``) and ``M/d/yyyy``.  The first form
-    that names a real day wins; anything else is null."""
+    the full month name (``July 4, 2024``) and ``M/d/yyyy`` (leading zeros
+    optional).  The first form that names a real day wins; else null."""
     t = unicode_trim(c)
-    long_month = F.array_position(
-        F.array(*[F.lit(m) for m in _MONTH_NAMES]),
-        F.upper(F.regexp_extract(t, _LONG_FORM, 1)),
-    )
-    iso = F.when(
-        t.rlike(_ISO_FORM),
-        _ymd(F.regexp_extract(t, _ISO_FORM, 1), F.regexp_extract(t, _ISO_FORM, 2).cast("int"),
-             F.regexp_extract(t, _ISO_FORM, 3)),
-    )
-    long_form = F.when(
-        t.rlike(_LONG_FORM) & (long_month > 0),
-        _ymd(F.regexp_extract(t, _LONG_FORM, 3), long_month, F.regexp_extract(t, _LONG_FORM, 2)),
-    )
-    slash = F.when(
-        t.rlike(_SLASH_FORM),
-        _ymd(F.regexp_extract(t, _SLASH_FORM, 3), F.regexp_extract(t, _SLASH_FORM, 1).cast("int"),
-             F.regexp_extract(t, _SLASH_FORM, 2)),
-    )
-    return F.coalesce(parse_statement_date(t), iso, long_form, slash)
+    tries = [parse_statement_date_trimmed(t)]
+    tries += [F.when(t.rlike(form), F.try_to_date(t, pattern)) for form, pattern in _MIXED_FORMS]
+    return F.coalesce(*tries)

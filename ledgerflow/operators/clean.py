@@ -28,20 +28,26 @@ def _present(df: DataFrame, cols: Sequence[str]) -> list[str]:
 
 
 def _typed(df: DataFrame, money: Sequence[str], text: Sequence[str]) -> DataFrame:
-    """Parse once: trimmed text is computed in its own projection, then the
-    values and one ``_ok`` flag per row are derived from it."""
+    """Parse each row once.  Trimmed text is computed in its own projection;
+    the parsed values and the row's ``_ok`` flag then come out of a single
+    one-row ``inline`` generator, above which a filter on ``_ok`` stays (a
+    filter is never pushed beneath a generator's output), so the parse is not
+    repeated in the filter."""
     present = _present(df, money)
-    trimmed = df.withColumns({f"_t_{c}": unicode_trim(c) for c in ["Date", *present]})
+    trimmed = [c for c in ["Date", *present]]
+    pre = df.withColumns({f"_t_{c}": unicode_trim(c) for c in trimmed})
     ok = parse_statement_date_trimmed("_t_Date").isNotNull()
     for c in present:
         ok = ok & ~money_error_trimmed(c, f"_t_{c}")
-    parsed = trimmed.withColumns({
+    values = {
         "Date": parse_statement_date_trimmed("_t_Date"),
         **{c: blank_to_null(c) for c in text},
         **{c: parse_money_trimmed(c, f"_t_{c}") for c in present},
         "_ok": ok,
-    })
-    return parsed.drop(*[f"_t_{c}" for c in ["Date", *present]])
+    }
+    keep = [c for c in df.columns if c not in values]
+    parsed = pre.select(*keep, F.inline(F.array(F.struct(*[v.alias(k) for k, v in values.items()]))))
+    return parsed.select(*[c for c in df.columns], "_ok")
 
 
 def type_bank_rows(df: DataFrame, money: Sequence[str] = BANK_MONEY) -> DataFrame:
