@@ -1,34 +1,30 @@
 """Calendar densification: every day between a holder's first and last
 transaction gets at least one ledger row.
 
-The plan never shuffles transactions on the date.  Gap filling is written as
+The plan never shuffles transactions.  Gap filling is written as
 
-    transactions  UNION ALL  (calendar LEFT ANTI JOIN distinct(keys, Date))
+    transactions  UNION ALL  filler rows for the empty days
 
-which yields the same rows as the left join from the calendar, while only the
-distinct transaction days (at most keys x days) cross the network.  Bounds are
-taken from those distinct days, so the transactions are aggregated only once.
+which yields the same rows as a left join from the calendar.  The empty days
+of a holder are ``array_except(sequence(first, last), days)``, where ``days``
+is the set of the holder's transaction days, gathered by one aggregation
+that is partial on the map side: each task sends at most one set of distinct
+days per holder, so what crosses the network is bounded by the calendar
+(days in the span) times the number of tasks, even when one holder owns a
+third of all rows.  No join is needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import NO_TRANSACTION, NONE_TEXT
 from ledgerflow.functions.money import MONEY_TYPE
 
 
-def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def transaction_days(tx: DataFrame, keys: Sequence[str] = ("owner_id",)) -> DataFrame:
     """Distinct (keys, Date) of dated transactions."""
     return tx.filter(F.col("Date").isNotNull()).select(*keys, "Date").distinct()
@@ -50,14 +46,11 @@ def date_spine(bounds: DataFrame, keys: Sequence[str] = ("owner_id",),
 
 def gap_days(tx: DataFrame, keys: Sequence[str] = ("owner_id",)) -> DataFrame:
     """Calendar days inside each key's bounds that have no transaction."""
-    days = transaction_days(tx, keys)
-    bounds = days.groupBy(*keys).agg(F.min("Date").alias("min_date"), F.max("Date").alias("max_date"))
-    spine = date_spine(bounds, keys)
-    on = [*keys, "Date"]
-    if not keys:
-        return spine.join(days, "Date", "left_anti")
-    return spine.alias("s").join(days.alias("d"), _same_keys(spine, days, keys) & (spine["Date"] == days["Date"]),
-                                 "left_anti").select(*[spine[c] for c in on])
+    dated = tx.filter(F.col("Date").isNotNull())
+    spans = dated.groupBy(*keys).agg(F.min("Date").alias("_lo"), F.max("Date").alias("_hi"),
+                                     F.collect_set("Date").alias("_days"))
+    empty = F.array_except(F.sequence(F.col("_lo"), F.col("_hi")), F.col("_days"))
+    return spans.select(*keys, F.explode(empty).alias("Date"))
 
 
 def fill_date_gaps(tx: DataFrame, keys: Sequence[str] = ("owner_id",), defaults: bool = False) -> DataFrame:

@@ -22,23 +22,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that yields fewer partitions than the session has task
     slots (a few large row groups) over all slots, so that the CPU-heavy
-    parsing after it runs in parallel.  A scan of many files already has more
-    splits than slots and is left as it is, without a shuffle."""
+    parsing after it runs in parallel.  Rows are hashed on ``keys``, a row
+    identity, so no hot account or file lands in one task, and no sort is
+    needed (round-robin would sort first).  A scan of many files already has
+    more splits than slots and is left as it is, without a shuffle."""
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.repartition(slots, *keys)
     return df
 
 
 def bank_rows(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "bank_rows"))
+    return spread(read_table(spark, root, "bank_rows"), "file_id", "line_no")
 
 
 def card_rows(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "card_rows"))
+    return spread(read_table(spark, root, "card_rows"), "file_id", "line_no")
 
 
 def accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +48,7 @@ def accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statement_pages(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "statement_pages"))
+    return spread(read_table(spark, root, "statement_pages"), "page_id")
 
 
 def summary_pages(spark: SparkSession, root: str) -> DataFrame:
