@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expression with Unicode character classes: \s then also matches
-# no-break spaces, line and paragraph separators and the ideographic space.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode White_Space code points: tab to carriage return, space, next line,
+# no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = "".join(chr(c) for c in (
+    0x0009, 0x000A, 0x000B, 0x000C, 0x000D, 0x0020, 0x0085, 0x00A0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 
 # Marker that statement pages put in front of an expandable description.
 VIEW_MORE = "View more"
@@ -19,8 +23,8 @@ def _col(c: Column | str) -> Column:
 
 def unicode_trim(c: Column | str) -> Column:
     """Remove white space (Unicode, newlines and no-break spaces included)
-    from both ends.  Spark's ``trim`` only removes ASCII spaces."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    from both ends.  Spark's one-argument ``trim`` only removes spaces."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:

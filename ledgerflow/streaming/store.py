@@ -128,10 +128,14 @@ class LedgerStore:
         card_tx = conform_card_rows(normalize_card_statement(card), KEYS)
         _write_partition(card_tx.withColumn("batch", F.lit(batch)), self.path("card"), ["batch"])
 
-        self._rebuild_months(batch, accounts)
-        _write_partition(pending, self.path("files"), ["batch"])
+        self._rebuild_months(batch)
+        self._commit(pending)
         return True
 
+    def _commit(self, pending: DataFrame) -> None:
+        """Record the batch's files; until then the batch does not count."""
+        _write_partition(pending, self.path("files"), ["batch"])
+
     def _transactions(self, upto: int, only: int | None = None) -> DataFrame:
         bank = self._state("bank", upto)
         card = self._state("card", upto)
@@ -164,7 +168,7 @@ class LedgerStore:
         extra = spans.select(F.explode(grown).alias("m")).select(F.year("m").alias("Year"), F.month("m").alias("Month"))
         return months.unionByName(extra).distinct()
 
-    def _rebuild_months(self, batch: int, accounts: DataFrame) -> None:
+    def _rebuild_months(self, batch: int) -> None:
         touched = self._touched_months(batch)
         touched.write.mode("overwrite").parquet(self.path(f"work/touched-{batch}"))
         touched = self.spark.read.parquet(self.path(f"work/touched-{batch}"))
