@@ -71,3 +71,37 @@ def fill_date_gaps(tx: DataFrame, keys: Sequence[str] = ("owner_id",), defaults:
                  F.lit(None).cast("string").alias("Type"), F.lit(None).cast("string").alias("Category")]
     filler = gap_days(tx, keys).select(*keys, "Date", *blank, F.lit(True).alias("is_gap"))
     return real.unionByName(filler)
+
+
+def fill_date_gaps_in_months(tx: DataFrame, months: DataFrame, keys: Sequence[str] = ("owner_id",),
+                             defaults: bool = True) -> DataFrame:
+    """``fill_date_gaps`` restricted to the calendar months in ``months``
+    (``Year, Month``), for rebuilding only the months a change touches.
+
+    Each key's bounds still come from all its transactions (a two-column
+    aggregate); day sets are gathered only inside the wanted months.  The
+    months a key spans come from ``sequence`` over its own bounds and are
+    matched to the wanted months by a semi-join with the small month table,
+    so no key is paired with months outside its span."""
+    dated = tx.filter(F.col("Date").isNotNull()).withColumns(
+        {"Year": F.year("Date"), "Month": F.month("Date")})
+    wanted = F.broadcast(months.select("Year", "Month").distinct())
+    spans = dated.groupBy(*keys).agg(F.min("Date").alias("_lo"), F.max("Date").alias("_hi"))
+    per_month = (spans.select(*keys, "_lo", "_hi", F.explode(F.sequence(
+                     F.trunc("_lo", "month"), F.trunc("_hi", "month"), F.expr("interval 1 month"))).alias("_m"))
+                      .withColumns({"Year": F.year("_m"), "Month": F.month("_m")})
+                      .join(wanted, ["Year", "Month"], "left_semi"))
+    inside = dated.join(wanted, ["Year", "Month"], "left_semi")
+    days = inside.groupBy(*keys, "Year", "Month").agg(F.collect_set("Date").alias("_days"))
+    first = F.greatest(F.col("_lo"), F.col("_m"))
+    last = F.least(F.col("_hi"), F.last_day("_m"))
+    empty = F.array_except(F.sequence(first, last), F.coalesce(F.col("_days"), F.array().cast("array<date>")))
+    gap = per_month.join(days, [*keys, "Year", "Month"], "left").select(*keys, F.explode(empty).alias("Date"))
+    real = inside.select(*keys, "Date", "Description", "Amount", "Type", "Category", F.lit(False).alias("is_gap"))
+    if defaults:
+        blank = [F.lit(NO_TRANSACTION).alias("Description"), F.lit(0).cast(MONEY_TYPE).alias("Amount"),
+                 F.lit(NONE_TEXT).alias("Type"), F.lit(NONE_TEXT).alias("Category")]
+    else:
+        blank = [F.lit(None).cast("string").alias("Description"), F.lit(None).cast(MONEY_TYPE).alias("Amount"),
+                 F.lit(None).cast("string").alias("Type"), F.lit(None).cast("string").alias("Category")]
+    return real.unionByName(gap.select(*keys, "Date", *blank, F.lit(True).alias("is_gap")))

@@ -19,8 +19,9 @@ new files changes nothing.
 
 Months touched by a batch are the months of its new transactions, plus, for
 each holder in it, the months its span grew into (those days get filler
-rows).  Rebuilding a month needs the holder's whole day set, which comes from
-the state by the same bounded aggregation as the full build.
+rows).  Only those months are rebuilt: holders' bounds come from a
+two-column aggregate over the state, and day sets and transaction rows only
+from the touched months.
 """
 
 from __future__ import annotations
@@ -33,9 +34,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.clean import normalize_card_statement, validate_statements
-from ledgerflow.operators.ledger import conform_card_rows, dedupe_statements, default_category, unpivot_bank_rows
+from ledgerflow.operators.gaps import fill_date_gaps_in_months
+from ledgerflow.operators.ledger import (
+    add_year_month,
+    conform_card_rows,
+    dedupe_statements,
+    default_category,
+    fill_ledger_defaults,
+    unpivot_bank_rows,
+)
 from ledgerflow.operators.reports import monthly_cash_flow, sign_amounts
-from ledgerflow.plans.ledger import ledger_from_transactions, ruled_bank_rows
+from ledgerflow.plans.ledger import ruled_bank_rows
 from ledgerflow.schemas import BANK_MONEY
 
 KEYS = ("owner_id",)
@@ -106,7 +115,17 @@ class LedgerStore:
 
     def ingest(self, bank: DataFrame, card: DataFrame, accounts: DataFrame, batch: int) -> bool:
         """Take in new raw bank and card rows as batch ``batch``.  Returns
-        False, and changes nothing, when there are no rows."""
+        False, and changes nothing, when there are no rows.  The batch's rows
+        are cached while it is taken in, as several steps read them; a lost
+        cache block is recomputed from the source."""
+        bank, card = bank.persist(), card.persist()
+        try:
+            return self._ingest(bank, card, accounts, batch)
+        finally:
+            bank.unpersist()
+            card.unpersist()
+
+    def _ingest(self, bank: DataFrame, card: DataFrame, accounts: DataFrame, batch: int) -> bool:
         spark = self.spark
         new_files = (bank.select(F.lit("bank").alias("source"), "file_id")
                          .unionByName(card.select(F.lit("card").alias("source"), "file_id")).distinct())
@@ -172,10 +191,10 @@ class LedgerStore:
         touched = self._touched_months(batch)
         touched.write.mode("overwrite").parquet(self.path(f"work/touched-{batch}"))
         touched = self.spark.read.parquet(self.path(f"work/touched-{batch}"))
-        ledger = ledger_from_transactions(self._transactions(batch), KEYS)
         # The touched months are at most the months of the data's span.
-        rebuilt = ledger.join(F.broadcast(touched), ["Year", "Month"], "left_semi")
-        _write_partition(rebuilt.select(*_LEDGER), self.path("ledger"), ["Year", "Month"])
+        filled = fill_ledger_defaults(fill_date_gaps_in_months(self._transactions(batch), touched, KEYS))
+        rebuilt = add_year_month(filled).select(*_LEDGER)
+        _write_partition(rebuilt, self.path("ledger"), ["Year", "Month"])
         months = self.spark.read.parquet(self.path("ledger")).join(F.broadcast(touched), ["Year", "Month"],
                                                                     "left_semi")
         report = monthly_cash_flow(sign_amounts(months), KEYS)

@@ -70,3 +70,13 @@ def test_ledger_does_not_depend_on_partitioning(spark, root):
     base = _bag(build_ledger(bank, card, accounts))
     for parts in (1, 17):
         assert _bag(build_ledger(bank.repartition(parts), card.repartition(parts), accounts)) == base
+
+
+def test_month_restricted_gap_filling_equals_full_filling(spark, sf_small):
+    from ledgerflow.operators.gaps import fill_date_gaps_in_months
+
+    tx = ledger_transactions(*_inputs(spark, sf_small))
+    months = spark.createDataFrame([(2022, 1), (2023, 7), (2024, 12), (2021, 5)], "Year int, Month int")
+    full = gaps.fill_date_gaps(tx, defaults=True).withColumns({"Year": F.year("Date"), "Month": F.month("Date")})
+    expected = full.join(months, ["Year", "Month"], "left_semi").drop("Year", "Month")
+    assert _bag(fill_date_gaps_in_months(tx, months)) == _bag(expected)
