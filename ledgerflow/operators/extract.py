@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import clean_description, parse_money_or_zero
+from ledgerflow.session import ship_package
 from ledgerflow.operators.html import ENTRIES_TYPE, ROWS_TYPE, page_rows_batches, summary_entries_batches
 
 HIDDEN_ROW = "td-JShide td-details3"
@@ -31,6 +32,7 @@ def page_rows(pages: DataFrame) -> DataFrame:
     replaced by ``rows``.  Filters placed on ``pages`` (such as the layout)
     are applied before the HTML stage; select only the columns needed
     before calling, as every column crosses into Python and back."""
+    ship_package(pages.sparkSession)
     return pages.mapInArrow(page_rows_batches, _without_html(pages, "rows", ROWS_TYPE))
 
 
@@ -174,6 +176,7 @@ def stitch_pages(parsed: DataFrame, layout: str, read_rows) -> DataFrame:
 def summary_accounts(pages: DataFrame) -> DataFrame:
     """Accounts listed on summary pages: ``page_id, owner_id, layout,
     position, account, kind``; kind is 'credit' for the card layout."""
+    ship_package(pages.sparkSession)
     named = pages.select("page_id", "owner_id", "layout", "html").mapInArrow(
         summary_entries_batches, _without_html(pages.select("page_id", "owner_id", "layout", "html"), "entries",
                                                ENTRIES_TYPE))

@@ -2,9 +2,12 @@
 
 A ledger is written as a table partitioned by Year and Month.  Rewrites use
 dynamic partition overwrite, set on the write itself, so a rewrite replaces
-only the months present in the new data.  Before writing, rows are spread over
-a few tasks per month (salted by holder and day) so that each month is written
-by several tasks and no task writes a file per month.
+only the months present in the new data.  Before writing, rows are range
+partitioned on (Year, Month, holder, Date): Spark samples the key
+distribution, so writer tasks get balanced shares however skewed holders or
+months are, and each task covers a contiguous run of one or two months, so
+the table gets about one file per task plus one per month instead of one
+file per task and month.
 """
 
 from __future__ import annotations
@@ -19,13 +22,12 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_ledger(df: DataFrame, path: str, fmt: str = "parquet", writers_per_month: int = 4,
+def write_ledger(df: DataFrame, path: str, fmt: str = "parquet",
                  partition_by: tuple[str, ...] = ("Year", "Month")) -> None:
     """Write ``df`` partitioned by ``partition_by``; only partitions present in
     ``df`` are replaced."""
-    salt_cols = [c for c in ("owner_id", "Date") if c in df.columns]
-    salt = F.pmod(F.hash(*[F.col(c) for c in salt_cols]), F.lit(writers_per_month)) if salt_cols else F.lit(0)
-    spread = df.repartition(*[F.col(c) for c in partition_by], salt)
+    order = [*partition_by, *[c for c in ("owner_id", "Date") if c in df.columns]]
+    spread = df.repartitionByRange(*[F.col(c) for c in order])
     writer = (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_by))
     if fmt == "csv":
