@@ -74,19 +74,22 @@ def fill_date_gaps(tx: DataFrame, keys: Sequence[str] = ("owner_id",), defaults:
 
 
 def fill_date_gaps_in_months(tx: DataFrame, months: DataFrame, keys: Sequence[str] = ("owner_id",),
-                             defaults: bool = True) -> DataFrame:
+                             defaults: bool = True, spans: DataFrame | None = None) -> DataFrame:
     """``fill_date_gaps`` restricted to the calendar months in ``months``
     (``Year, Month``), for rebuilding only the months a change touches.
 
-    Each key's bounds still come from all its transactions (a two-column
-    aggregate); day sets are gathered only inside the wanted months.  The
+    Each key's bounds come from ``spans`` (``*keys, _lo, _hi``) when given, so
+    ``tx`` need only hold the wanted months; otherwise from all of ``tx`` (a
+    two-column aggregate).  Day sets are gathered only inside the wanted
+    months.  The
     months a key spans come from ``sequence`` over its own bounds and are
     matched to the wanted months by a semi-join with the small month table,
     so no key is paired with months outside its span."""
     dated = tx.filter(F.col("Date").isNotNull()).withColumns(
         {"Year": F.year("Date"), "Month": F.month("Date")})
     wanted = F.broadcast(months.select("Year", "Month").distinct())
-    spans = dated.groupBy(*keys).agg(F.min("Date").alias("_lo"), F.max("Date").alias("_hi"))
+    if spans is None:
+        spans = dated.groupBy(*keys).agg(F.min("Date").alias("_lo"), F.max("Date").alias("_hi"))
     per_month = (spans.select(*keys, "_lo", "_hi", F.explode(F.sequence(
                      F.trunc("_lo", "month"), F.trunc("_hi", "month"), F.expr("interval 1 month"))).alias("_m"))
                       .withColumns({"Year": F.year("_m"), "Month": F.month("_m")})

@@ -2,13 +2,16 @@
 
 Layout under the store's folder (all Parquet):
 
-    bank/batch=K        typed bank rows, account rules applied, first seen in
-                        batch K (deduplicated against all earlier batches)
-    card/batch=K        card transactions of batch K (repeats kept)
-    quarantine/batch=K  cells that kept rows of batch K out, with reasons
-    ledger/Year=/Month= the served ledger
-    report/Year=/Month= the monthly cash-flow report
-    files/batch=K       the export files taken in by batch K
+    bank/batch=K/Year=/Month=   typed bank rows, account rules applied, first
+                                seen in batch K (deduplicated against all
+                                earlier batches), by the month of their Date
+    card/batch=K/Year=/Month=   card transactions of batch K (repeats kept)
+    bounds/batch=K              per holder, first and last transaction date
+                                among the transactions batch K added
+    quarantine/batch=K          cells that kept rows of batch K out, with reasons
+    ledger/Year=/Month=         the served ledger
+    report/Year=/Month=         the monthly cash-flow report
+    files/batch=K               the export files taken in by batch K
 
 A batch writes its state partitions with dynamic partition overwrite, then
 rewrites only the ledger and report months it touches, and records its files
@@ -17,11 +20,16 @@ recorded, so the next run repeats it under the same number, overwriting
 whatever the stopped run wrote, and nothing is counted twice.  A run with no
 new files changes nothing.
 
-Months touched by a batch are the months of its new transactions, plus, for
-each holder in it, the months its span grew into (those days get filler
-rows).  Only those months are rebuilt: holders' bounds come from a
-two-column aggregate over the state, and day sets and transaction rows only
-from the touched months.
+A batch costs in proportion to the batch and the months it touches, not to
+the store.  Repeated bank rows share their Date, so deduplication against
+earlier batches reads only the state partitions of the batch's own months.
+Holders' spans come from the bounds table (holders times batches, a few
+numbers each).  Months touched are the months of the batch's new
+transactions plus, for each holder in it, the months its span grew into
+(those days get filler rows); only those months of the state are read to
+rebuild the ledger and the report.  Month lists are bounded by the calendar
+span of the data (twelve a year), so they are handled as plain lists and
+become partition filters.
 """
 
 from __future__ import annotations
@@ -92,10 +100,16 @@ class LedgerStore:
         last = files.agg(F.max("batch")).first()[0]
         return 0 if last is None else last + 1
 
-    def _state(self, name: str, upto: int) -> DataFrame | None:
+    def _state(self, name: str, upto: int, months: Sequence[int | None] | None = None) -> DataFrame | None:
+        """State rows of batches up to ``upto``, optionally only of the given
+        months (``Year * 100 + Month``; None for undated rows), pruned at the
+        partition level."""
         if not _exists(self.spark, self.path(name)):
             return None
-        return self.spark.read.parquet(self.path(name)).filter(F.col("batch") <= upto).drop("batch")
+        rows = self.spark.read.parquet(self.path(name)).filter(F.col("batch") <= upto)
+        if months is not None:
+            rows = rows.filter(_in_months(months))
+        return rows.drop("batch", "Year", "Month")
 
     def ledger(self) -> DataFrame:
         return self.spark.read.parquet(self.path("ledger")).select(*_LEDGER)
@@ -138,14 +152,21 @@ class LedgerStore:
         _write_partition(validate_statements(bank, card).withColumn("batch", F.lit(batch)),
                          self.path("quarantine"), ["batch"])
 
-        seen = self._state("bank", batch - 1)
-        fresh = dedupe_statements(ruled_bank_rows(bank, accounts), KEYS)
+        ruled = ruled_bank_rows(bank, accounts)
+        fresh = dedupe_statements(ruled, KEYS)
+        seen = self._state("bank", batch - 1, _months_of(ruled))
         if seen is not None:
             fresh = fresh.join(seen, _same(fresh, seen, _BANK_STATE), "left_anti")
-        _write_partition(fresh.withColumn("batch", F.lit(batch)), self.path("bank"), ["batch"])
+        _write_partition(_by_month(fresh).withColumn("batch", F.lit(batch)), self.path("bank"),
+                         ["batch", "Year", "Month"])
 
         card_tx = conform_card_rows(normalize_card_statement(card), KEYS)
-        _write_partition(card_tx.withColumn("batch", F.lit(batch)), self.path("card"), ["batch"])
+        _write_partition(_by_month(card_tx).withColumn("batch", F.lit(batch)), self.path("card"),
+                         ["batch", "Year", "Month"])
+
+        added = self._transactions(batch, only=batch).filter(F.col("Date").isNotNull())
+        bounds = added.groupBy(*KEYS).agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
+        _write_partition(bounds.withColumn("batch", F.lit(batch)), self.path("bounds"), ["batch"])
 
         self._rebuild_months(batch)
         self._commit(pending)
@@ -155,25 +176,32 @@ class LedgerStore:
         """Record the batch's files; until then the batch does not count."""
         _write_partition(pending, self.path("files"), ["batch"])
 
-    def _transactions(self, upto: int, only: int | None = None) -> DataFrame:
-        bank = self._state("bank", upto)
-        card = self._state("card", upto)
+    def _transactions(self, upto: int, only: int | None = None,
+                      months: Sequence[int | None] | None = None) -> DataFrame:
         if only is not None:
-            bank = self.spark.read.parquet(self.path("bank")).filter(F.col("batch") == only).drop("batch")
-            card = self.spark.read.parquet(self.path("card")).filter(F.col("batch") == only).drop("batch")
+            bank = self.spark.read.parquet(self.path("bank")).filter(F.col("batch") == only)
+            card = self.spark.read.parquet(self.path("card")).filter(F.col("batch") == only)
+            bank, card = bank.drop("batch", "Year", "Month"), card.drop("batch", "Year", "Month")
+        else:
+            bank = self._state("bank", upto, months)
+            card = self._state("card", upto, months)
         bank_tx = unpivot_bank_rows(bank, [*KEYS, "Date", "Description"])
         return default_category(bank_tx.unionByName(card, allowMissingColumns=True))
 
-    def _touched_months(self, batch: int) -> DataFrame:
+    def _spans(self, upto: int) -> DataFrame:
+        """Each holder's first and last transaction date over batches up to
+        ``upto``, from the bounds table."""
+        bounds = self.spark.read.parquet(self.path("bounds")).filter(F.col("batch") <= upto)
+        return bounds.groupBy(*KEYS).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+    def _touched_months(self, batch: int) -> list[int]:
         new_tx = self._transactions(batch, only=batch).filter(F.col("Date").isNotNull())
         months = new_tx.select(F.year("Date").alias("Year"), F.month("Date").alias("Month"))
-        owners = new_tx.select(*KEYS).distinct()
-        now = self._transactions(batch).filter(F.col("Date").isNotNull()).join(owners, list(KEYS), "left_semi") \
-                  .groupBy(*KEYS).agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
+        now = self._spans(batch).join(
+            self.spark.read.parquet(self.path("bounds")).filter(F.col("batch") == batch).select(*KEYS),
+            list(KEYS), "left_semi")
         if batch > 0:
-            before = self._transactions(batch - 1).filter(F.col("Date").isNotNull()) \
-                         .join(owners, list(KEYS), "left_semi") \
-                         .groupBy(*KEYS).agg(F.min("Date").alias("old_lo"), F.max("Date").alias("old_hi"))
+            before = self._spans(batch - 1).withColumnsRenamed({"lo": "old_lo", "hi": "old_hi"})
             spans = now.join(before, list(KEYS), "left")
         else:
             spans = now.withColumn("old_lo", F.lit(None).cast("date")).withColumn("old_hi", F.lit(None).cast("date"))
@@ -185,17 +213,39 @@ class LedgerStore:
             F.concat(F.coalesce(month_range(F.col("lo"), F.date_sub("old_lo", 1)), F.array().cast("array<date>")),
                      F.coalesce(month_range(F.date_add("old_hi", 1), F.col("hi")), F.array().cast("array<date>"))))
         extra = spans.select(F.explode(grown).alias("m")).select(F.year("m").alias("Year"), F.month("m").alias("Month"))
-        return months.unionByName(extra).distinct()
+        touched = months.unionByName(extra).distinct().select((F.col("Year") * 100 + F.col("Month")).alias("k"))
+        return sorted(r.k for r in touched.collect())
 
     def _rebuild_months(self, batch: int) -> None:
         touched = self._touched_months(batch)
-        touched.write.mode("overwrite").parquet(self.path(f"work/touched-{batch}"))
-        touched = self.spark.read.parquet(self.path(f"work/touched-{batch}"))
-        # The touched months are at most the months of the data's span.
-        filled = fill_ledger_defaults(fill_date_gaps_in_months(self._transactions(batch), touched, KEYS))
+        if not touched:
+            return
+        wanted = self.spark.createDataFrame([(k // 100, k % 100) for k in touched], "Year int, Month int")
+        tx = self._transactions(batch, months=touched)
+        spans = self._spans(batch).withColumnsRenamed({"lo": "_lo", "hi": "_hi"})
+        filled = fill_ledger_defaults(fill_date_gaps_in_months(tx, wanted, KEYS, spans=spans))
         rebuilt = add_year_month(filled).select(*_LEDGER)
         _write_partition(rebuilt, self.path("ledger"), ["Year", "Month"])
-        months = self.spark.read.parquet(self.path("ledger")).join(F.broadcast(touched), ["Year", "Month"],
-                                                                    "left_semi")
+        months = self.spark.read.parquet(self.path("ledger")).filter(_in_months(touched))
         report = monthly_cash_flow(sign_amounts(months), KEYS)
         _write_partition(report, self.path("report"), ["Year", "Month"])
+
+
+def _by_month(df: DataFrame) -> DataFrame:
+    return df.withColumns({"Year": F.year("Date"), "Month": F.month("Date")})
+
+
+def _months_of(df: DataFrame) -> list[int | None]:
+    """Distinct ``Year * 100 + Month`` of the rows' dates (None for undated
+    rows); at most one entry per calendar month of the data's span."""
+    keys = df.select((F.year("Date") * 100 + F.month("Date")).alias("k")).distinct().collect()
+    return [r.k for r in keys]
+
+
+def _in_months(months: Sequence[int | None]):
+    """Partition filter on ``Year``/``Month`` for the given month keys."""
+    known = [k for k in months if k is not None]
+    cond = (F.col("Year") * 100 + F.col("Month")).isin(known) if known else F.lit(False)
+    if any(k is None for k in months):
+        cond = cond | F.col("Year").isNull()
+    return cond
