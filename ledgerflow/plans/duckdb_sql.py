@@ -346,6 +346,68 @@ STORED_CASH_FLOW_SQL = f"""WITH {_STORED},
 signed AS (SELECT *, {_signed('abs')} AS Processed_Amount FROM stored)
 {_report('signed', ['owner_id'])}"""
 
+# Spending analyses over stored ledgers.
+_SIGNED_STORED = f"""{_STORED},
+signed AS (SELECT *, {_signed('abs')} AS Processed_Amount FROM stored)"""
+
+CATEGORY_SPENDING_SQL = f"""WITH {_SIGNED_STORED},
+c AS (
+  SELECT owner_id, Year, Month, Category, count(*) AS Transaction_Count,
+         CAST(sum(Processed_Amount) AS DECIMAL(28,2)) AS Total_Spending
+  FROM signed WHERE Processed_Amount < 0 GROUP BY owner_id, Year, Month, Category),
+m AS (
+  SELECT owner_id, Year, Month, sum(Processed_Amount) AS month_spending
+  FROM signed WHERE Processed_Amount < 0 GROUP BY owner_id, Year, Month)
+SELECT c.*, CAST(c.Total_Spending AS DOUBLE) / CAST(m.month_spending AS DOUBLE) AS Spending_Share
+FROM c JOIN m ON c.owner_id = m.owner_id AND c.Year IS NOT DISTINCT FROM m.Year
+              AND c.Month IS NOT DISTINCT FROM m.Month"""
+
+CATEGORY_RANK_SQL = f"""WITH {_SIGNED_STORED},
+c AS (
+  SELECT owner_id, Category, count(*) AS Transaction_Count,
+         CAST(sum(Processed_Amount) AS DECIMAL(28,2)) AS Total_Spending
+  FROM signed WHERE Processed_Amount < 0 GROUP BY owner_id, Category)
+SELECT c.*, (SELECT count(*) FROM c AS o WHERE o.owner_id = c.owner_id
+             AND (o.Total_Spending < c.Total_Spending
+                  OR (o.Total_Spending = c.Total_Spending AND c.Category IS NULL AND o.Category IS NOT NULL)
+                  OR (o.Total_Spending = c.Total_Spending AND o.Category < c.Category))) + 1 AS Spending_Rank
+FROM c"""
+
+_REAL_STORED = f"""{_STORED},
+real AS (SELECT *, abs(Amount) AS size FROM stored
+         WHERE Type IN ('withdraw', 'deposits', 'credit') AND Amount IS NOT NULL)"""
+
+TYPE_STATS_SQL = f"""WITH {_REAL_STORED}
+SELECT owner_id, Type, count(*) AS Transaction_Count, CAST(sum(size) AS DECIMAL(28,2)) AS Total_Amount,
+       CAST(sum(size) AS DOUBLE) / count(*) AS Average_Amount, stddev_samp(CAST(size AS DOUBLE)) AS Stddev_Amount,
+       max(size) AS Max_Amount
+FROM real GROUP BY owner_id, Type"""
+
+LARGE_TRANSACTIONS_SQL = f"""WITH {_REAL_STORED},
+stats AS (
+  SELECT owner_id, Type, CAST(sum(size) AS DOUBLE) / count(*) AS Average_Amount,
+         stddev_samp(CAST(size AS DOUBLE)) AS Stddev_Amount
+  FROM real GROUP BY owner_id, Type)
+SELECT r.owner_id, r.Date, r.Description, r.Amount, r.Type, r.Category, s.Average_Amount, s.Stddev_Amount,
+       (CAST(r.size AS DOUBLE) - s.Average_Amount) / s.Stddev_Amount AS Z_Score
+FROM real r JOIN stats s ON r.owner_id = s.owner_id AND r.Type = s.Type
+WHERE s.Stddev_Amount > 0 AND CAST(r.size AS DOUBLE) > s.Average_Amount + 3.0 * s.Stddev_Amount"""
+
+SPENDING_MIX_SQL = f"""WITH {_SIGNED_STORED},
+m AS (
+  SELECT owner_id, Year, Month,
+         CAST(coalesce(sum(CASE WHEN Processed_Amount > 0 THEN Processed_Amount ELSE 0 END), 0) AS DECIMAL(28,2)) AS Total_Income,
+         CAST(coalesce(sum(CASE WHEN Processed_Amount < 0 THEN Processed_Amount ELSE 0 END), 0) AS DECIMAL(28,2)) AS Total_Spending,
+         CAST(coalesce(sum(CASE WHEN Processed_Amount < 0 AND Type = 'credit' THEN Processed_Amount ELSE 0 END), 0)
+              AS DECIMAL(28,2)) AS Card_Spending,
+         CAST(coalesce(sum(Processed_Amount), 0) AS DECIMAL(28,2)) AS Net_Cash_Flow
+  FROM signed GROUP BY owner_id, Year, Month)
+SELECT *, CASE WHEN Total_Spending <> 0 THEN CAST(Card_Spending AS DOUBLE) / CAST(Total_Spending AS DOUBLE) END
+          AS Card_Share,
+       CASE WHEN Total_Income <> 0 THEN CAST(Net_Cash_Flow AS DOUBLE) / CAST(Total_Income AS DOUBLE) END
+          AS Savings_Rate
+FROM m"""
+
 # Profiles.
 _BANK_COLUMNS = ["file_id", "line_no", "account_id", "owner_id", "exported_at", "Date", "Description",
                  "Withdrawals", "Deposits", "Balance"]

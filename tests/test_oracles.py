@@ -52,6 +52,11 @@ CASES = {
     "read_stored_ledger": (stored.read_stored_ledger, sql.READ_STORED_LEDGER_SQL),
     "sign_amounts": (stored.signed_stored_ledger, sql.SIGN_AMOUNTS_SQL),
     "stored_cash_flow": (stored.stored_cash_flow, sql.STORED_CASH_FLOW_SQL),
+    "category_spending": (stored.category_spending, sql.CATEGORY_SPENDING_SQL),
+    "top_spending_categories": (stored.top_spending_categories, sql.CATEGORY_RANK_SQL),
+    "type_stats": (stored.type_stats, sql.TYPE_STATS_SQL),
+    "unusual_transactions": (stored.unusual_transactions, sql.LARGE_TRANSACTIONS_SQL),
+    "spending_mix": (stored.spending_mix, sql.SPENDING_MIX_SQL),
     "sort_ledger": (listing.sort_ledger, sql.SORTED_LEDGER_SQL),
     "ledger_head": (listing.ledger_head, sql.LEDGER_HEAD_SQL),
     "write_ledger": (io_jobs.write_ledger, sql.LEDGER_PARTITION_COUNTS_SQL),
@@ -68,7 +73,8 @@ def test_matches_duckdb_small(spark, sf_small, name):
 
 ODD_CASES = ["cash_flow_report", "owner_ledgers", "signed_ledger", "validate_statements", "dedupe_statements",
              "statement_quality_report", "export_file_periods", "null_profile", "stored_cash_flow",
-             "account_key_collisions", "statement_csv_round_trip", "sort_ledger"]
+             "account_key_collisions", "statement_csv_round_trip", "sort_ledger", "category_spending",
+             "top_spending_categories", "type_stats", "unusual_transactions", "spending_mix"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
