@@ -57,3 +57,19 @@ LEDGER_TEXT_SCHEMA = T.StructType([
     T.StructField("Year", T.IntegerType(), True),
     T.StructField("Month", T.IntegerType(), True),
 ])
+
+# The landed tables as they are stored.  Reading with a declared schema pins
+# the input contract and spares a schema-inference job per read.
+_LINEAGE_DDL = "file_id bigint, line_no int, account_id bigint, owner_id bigint, exported_at timestamp_ntz"
+LANDED_SCHEMAS = {
+    "accounts": ("account_id bigint, owner_id bigint, layout string, kind string, account_name string, "
+                 "withdrawal_sign string, fill_blank_amounts boolean, opened_on date"),
+    "bank_rows": (f"{_LINEAGE_DDL}, Date string, Description string, Withdrawals string, Deposits string, "
+                  "Balance string"),
+    "card_rows": f"{_LINEAGE_DDL}, Date string, Category string, Merchant string, Amount string",
+    "statement_pages": ("page_id bigint, capture_id bigint, account_id bigint, owner_id bigint, account string, "
+                        "layout string, page_no int, saved_at timestamp_ntz, html string"),
+    "summary_pages": "page_id bigint, owner_id bigint, layout string, saved_at timestamp_ntz, html string",
+    "ledger_exports": ("owner_id bigint, Date string, Description string, Amount string, Type string, "
+                       "Category string, Year int, Month int"),
+}

@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.schemas import LANDED_SCHEMAS
+
 TABLES = ("accounts", "bank_rows", "card_rows", "statement_pages", "summary_pages", "ledger_exports")
 
 
@@ -18,8 +20,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed table from ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """One landed table from ``root``, read with its declared schema."""
+    return spark.read.schema(LANDED_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
