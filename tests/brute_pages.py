@@ -150,3 +150,40 @@ def card_rows(page: str):
                 category = imgs[0].attrs.get("title") if imgs else None
                 out.append((spaced(tds[0]), category, spaced(spans[0]), spaced(tds[3])))
     return out
+
+
+def _classed(el: El, tag: str, *names: str) -> bool:
+    return el.tag == tag and set(names) <= set(el.cls().split())
+
+
+def summary_accounts(page: str, layout: str):
+    """(account, kind) in document order for one summary page."""
+    root = parse(page)
+    names = []
+    if layout == "positional":
+        box = next((e for e in root.walk() if e.attrs.get("id") == "pfsTableCA_BANKBanking"), None)
+        entries = [] if box is None else [e for e in box.walk()
+                                          if _classed(e, "tduf-balance-summary-account-row-content", "ng-star-inserted")]
+        for e in entries:
+            link = next((a for a in e.walk() if _classed(a, "a", "uf-account-name-and-link")), None)
+            names.append(None if link is None else spaced(link))
+    elif layout == "tagged":
+        frame = next((e for e in root.walk() if _classed(e, "rbc-frame", "rbc-frame")), None)
+        lists = [] if frame is None else [e for e in frame.walk() if _classed(e, "ul", "accounts-list")]
+        entries = [] if not lists else [e for e in lists[0].walk() if _classed(e, "li", "accounts-table__row")]
+        for e in entries:
+            name = next((s for s in e.walk() if _classed(s, "span", "accounts-table__account-name")), None)
+            names.append(None if name is None else spaced(name))
+    else:
+        seen, entries = set(), []
+        for group in root.walk():
+            if _classed(group, "div", "account-groups-container", "credit-accounts"):
+                for e in group.walk():
+                    if _classed(e, "div", "card-container") and id(e) not in seen:
+                        seen.add(id(e))
+                        entries.append(e)
+        for e in entries:
+            name = next((d for d in e.walk() if _classed(d, "div", "account-name")), None)
+            names.append(None if name is None else spaced(name))
+    kind = "credit" if layout == "card" else "banking"
+    return [(n, kind) for n in names if n is not None]

@@ -43,3 +43,17 @@ def test_extraction_equals_brute_force(spark, data_dir, which, layout):
     if which == "odd":
         assert len(expected) > 0
     assert a == b, f"only spark: {list((a - b).elements())[:3]}; only brute force: {list((b - a).elements())[:3]}"
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "sf0.01", "odd"])
+def test_account_lists_equal_brute_force(spark, data_dir, which):
+    root = f"{data_dir}/{which}"
+    table = pq.read_table(f"{root}/summary_pages.parquet", columns=["page_id", "owner_id", "layout", "html"])
+    expected = []
+    for page in table.to_pylist():
+        for n, (name, kind) in enumerate(brute_pages.summary_accounts(page["html"], page["layout"]), start=1):
+            expected.append((page["page_id"], page["owner_id"], page["layout"], n, name, kind))
+    got = pages.extract_accounts(spark, root).select("page_id", "owner_id", "layout", "position", "account", "kind")
+    a, b = Counter(tuple(r) for r in got.collect()), Counter(expected)
+    assert len(expected) > 0
+    assert a == b, f"only spark: {list((a - b).elements())[:3]}; only brute force: {list((b - a).elements())[:3]}"
