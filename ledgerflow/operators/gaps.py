@@ -53,14 +53,20 @@ def gap_days(tx: DataFrame, keys: Sequence[str] = ("owner_id",)) -> DataFrame:
     return spans.select(*keys, F.explode(empty).alias("Date"))
 
 
-def fill_date_gaps(tx: DataFrame, keys: Sequence[str] = ("owner_id",), defaults: bool = False) -> DataFrame:
+def fill_date_gaps(tx: DataFrame, keys: Sequence[str] = ("owner_id",), defaults: bool = False,
+                   days_from: DataFrame | None = None) -> DataFrame:
     """Densify transactions to every day of each key's span.
 
     A day with n transactions keeps those n rows (``is_gap`` false); a day
     with none gets one row with the keys and Date set (``is_gap`` true).  With
     ``defaults`` the filler row carries 'No Transaction', 0.00 and 'None'
     instead of nulls.  Rows with a null Date are dropped.  Empty input gives
-    an empty result."""
+    an empty result.
+
+    ``days_from``, when given, is any table with the same (keys, Date) pairs
+    as ``tx``, such as ``tx`` before deduplication: the day sets are then
+    gathered from it, so the plan for ``tx`` is not computed a second time
+    (deduplication drops copies, never a day)."""
     tx = tx.filter(F.col("Date").isNotNull())
     real = tx.select(*keys, "Date", "Description", "Amount", "Type", "Category", F.lit(False).alias("is_gap"))
     if defaults:
@@ -69,7 +75,8 @@ def fill_date_gaps(tx: DataFrame, keys: Sequence[str] = ("owner_id",), defaults:
     else:
         blank = [F.lit(None).cast("string").alias("Description"), F.lit(None).cast(MONEY_TYPE).alias("Amount"),
                  F.lit(None).cast("string").alias("Type"), F.lit(None).cast("string").alias("Category")]
-    filler = gap_days(tx, keys).select(*keys, "Date", *blank, F.lit(True).alias("is_gap"))
+    filler = gap_days(tx if days_from is None else days_from, keys).select(
+        *keys, "Date", *blank, F.lit(True).alias("is_gap"))
     return real.unionByName(filler)
 
 

@@ -64,9 +64,11 @@ def ledger_transactions(bank_raw: DataFrame, card_raw: DataFrame, accounts: Data
     return default_category(union_transactions(bank_tx, card_tx))
 
 
-def ledger_from_transactions(tx: DataFrame, keys: Sequence[str] = OWNER) -> DataFrame:
-    """Gap filling, defaults, Year and Month over typed transactions."""
-    filled = fill_ledger_defaults(fill_date_gaps(tx, keys, defaults=True))
+def ledger_from_transactions(tx: DataFrame, keys: Sequence[str] = OWNER,
+                             days_from: DataFrame | None = None) -> DataFrame:
+    """Gap filling, defaults, Year and Month over typed transactions (day
+    sets from ``days_from`` when given, see ``fill_date_gaps``)."""
+    filled = fill_ledger_defaults(fill_date_gaps(tx, keys, defaults=True, days_from=days_from))
     return add_year_month(filled).select(*keys, "Date", "Description", "Amount", "Type", "Category",
                                          "Year", "Month", "is_gap")
 
@@ -74,8 +76,12 @@ def ledger_from_transactions(tx: DataFrame, keys: Sequence[str] = OWNER) -> Data
 def build_ledger(bank_raw: DataFrame, card_raw: DataFrame, accounts: DataFrame,
                  keys: Sequence[str] = OWNER) -> DataFrame:
     """The deduplicated daily ledger per key (per holder by default; ``keys=()``
-    treats all rows as one holder's)."""
-    return ledger_from_transactions(ledger_transactions(bank_raw, card_raw, accounts, keys), keys)
+    treats all rows as one holder's).  Day sets are gathered from the
+    transactions before deduplication, which have the same days, so the
+    deduplication shuffle runs once."""
+    tx = ledger_transactions(bank_raw, card_raw, accounts, keys)
+    days = ledger_transactions(bank_raw, card_raw, accounts, keys, dedupe=False)
+    return ledger_from_transactions(tx, keys, days_from=days)
 
 
 def build_signed_ledger(bank_raw: DataFrame, card_raw: DataFrame, accounts: DataFrame,
