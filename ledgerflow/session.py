@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
@@ -43,6 +43,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{base}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of its own in the shared folder and read
+    back: later steps reuse the rows without repeating the work before them,
+    also after executors are lost."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
