@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_bpe, decontamination, page_text, privacy, quality, sharding, word_pieces
+from ledgerflow.llm import byte_bpe, decontamination, page_text, privacy, quality, sharding, similar_sets, word_pieces
 from ledgerflow.session import ship_package, stored
 from ledgerflow.sources.tables import table_path
 
@@ -102,3 +102,8 @@ def surrogate_key() -> bytes:
 def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text with surrogates for personal data and secrets."""
     return privacy.replace_private_data(read(spark, root, "documents").select("doc_id", "text"), surrogate_key())
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's component among those linked by a Jaccard similarity of 4-word shingles of 0.85 or more."""
+    return similar_sets.link_similar(read(spark, root, "documents"), width=4, percent=85)
