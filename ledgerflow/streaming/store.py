@@ -9,16 +9,17 @@ Layout under the store's folder (all Parquet):
     bounds/batch=K              per holder, first and last transaction date
                                 among the transactions batch K added
     quarantine/batch=K          cells that kept rows of batch K out, with reasons
-    ledger/Year=/Month=         the served ledger
-    report/Year=/Month=         the monthly cash-flow report
+    months/batch=K              the months that batch K rebuilt
+    ledger/batch=K/Year=/Month= those months of the ledger
+    report/batch=K/Year=/Month= those months of the cash-flow report
     files/batch=K               the export files taken in by batch K
 
-A batch writes its state partitions with dynamic partition overwrite, then
-rewrites only the ledger and report months it touches, and records its files
-last.  The file record is the commit: a batch stopped part-way is not
-recorded, so the next run repeats it under the same number, overwriting
-whatever the stopped run wrote, and nothing is counted twice.  A run with no
-new files changes nothing.
+A batch writes its own folder of each table, rebuilds only the months it
+touches, and records its files last.  The file record is the commit: readers
+take each month from the latest recorded batch that rebuilt it, so a batch
+stopped part-way is never seen.  The next run takes the same number and
+replaces the whole folders that the stopped run left, also where it has no
+rows of its own.  A run with no new files changes nothing.
 
 A batch costs in proportion to the batch and the months it touches, not to
 the store.  Repeated bank rows share their Date, so deduplication against
@@ -40,6 +41,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerflow.operators.clean import normalize_card_statement, validate_statements
 from ledgerflow.operators.gaps import fill_date_gaps_in_months
@@ -82,10 +84,21 @@ class LedgerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _replace(self, df: DataFrame, name: str, batch: int, partition_by: Sequence[str] = ()) -> None:
+        """Write the batch's folder of a table in place of what a stopped run left there."""
+        self._schemas[name] = df.schema
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+           .parquet(f"{self.path(name)}/batch={batch}"))
+
+    def _rows(self, name: str) -> DataFrame:
+        """A table with its ``batch``, read with the schema of this run, as a batch may have no files in it."""
+        return self.spark.read.schema(StructType([*self._schemas[name].fields, StructField("batch", IntegerType())])).parquet(self.path(name))
+
     # State ---------------------------------------------------------------
 
     def committed_files(self) -> DataFrame | None:
@@ -106,16 +119,23 @@ class LedgerStore:
         partition level."""
         if not _exists(self.spark, self.path(name)):
             return None
-        rows = self.spark.read.parquet(self.path(name)).filter(F.col("batch") <= upto)
+        rows = self._rows(name).filter(F.col("batch") <= upto)
         if months is not None:
             rows = rows.filter(_in_months(months))
         return rows.drop("batch", "Year", "Month")
 
+    def _current(self, name: str) -> DataFrame:
+        """Each month from the latest recorded batch that rebuilt it."""
+        recorded = self.committed_files().select("batch").distinct()
+        latest = (self.spark.read.parquet(self.path("months")).join(recorded, "batch", "left_semi")
+                      .groupBy("Year", "Month").agg(F.max("batch").alias("batch")))
+        return self.spark.read.parquet(self.path(name)).join(latest, ["batch", "Year", "Month"], "left_semi").drop("batch")
+
     def ledger(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("ledger")).select(*_LEDGER)
+        return self._current("ledger").select(*_LEDGER)
 
     def report(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("report"))
+        return self._current("report")
 
     # Taking in a batch -------------------------------------------------------
 
@@ -143,30 +163,27 @@ class LedgerStore:
         spark = self.spark
         new_files = (bank.select(F.lit("bank").alias("source"), "file_id")
                          .unionByName(card.select(F.lit("card").alias("source"), "file_id")).distinct())
-        new_files = new_files.withColumn("batch", F.lit(batch))
-        _write_partition(new_files, self.path("pending_files"), ["batch"])
-        pending = spark.read.parquet(self.path("pending_files")).filter(F.col("batch") == batch)
+        self._replace(new_files, "pending_files", batch)
+        pending = spark.read.parquet(f"{self.path('pending_files')}/batch={batch}").withColumn("batch", F.lit(batch))
         if pending.limit(1).count() == 0:
             return False
 
-        _write_partition(validate_statements(bank, card).withColumn("batch", F.lit(batch)),
-                         self.path("quarantine"), ["batch"])
+        self._replace(validate_statements(bank, card), "quarantine", batch)
 
         ruled = ruled_bank_rows(bank, accounts)
         fresh = dedupe_statements(ruled, KEYS)
+        self._schemas["bank"] = _by_month(fresh).schema
         seen = self._state("bank", batch - 1, _months_of(ruled))
         if seen is not None:
             fresh = fresh.join(seen, _same(fresh, seen, _BANK_STATE), "left_anti")
-        _write_partition(_by_month(fresh).withColumn("batch", F.lit(batch)), self.path("bank"),
-                         ["batch", "Year", "Month"])
+        self._replace(_by_month(fresh), "bank", batch, ["Year", "Month"])
 
         card_tx = conform_card_rows(normalize_card_statement(card), KEYS)
-        _write_partition(_by_month(card_tx).withColumn("batch", F.lit(batch)), self.path("card"),
-                         ["batch", "Year", "Month"])
+        self._replace(_by_month(card_tx), "card", batch, ["Year", "Month"])
 
         added = self._transactions(batch, only=batch).filter(F.col("Date").isNotNull())
         bounds = added.groupBy(*KEYS).agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
-        _write_partition(bounds.withColumn("batch", F.lit(batch)), self.path("bounds"), ["batch"])
+        self._replace(bounds, "bounds", batch)
 
         self._rebuild_months(batch)
         self._commit(pending)
@@ -179,8 +196,8 @@ class LedgerStore:
     def _transactions(self, upto: int, only: int | None = None,
                       months: Sequence[int | None] | None = None) -> DataFrame:
         if only is not None:
-            bank = self.spark.read.parquet(self.path("bank")).filter(F.col("batch") == only)
-            card = self.spark.read.parquet(self.path("card")).filter(F.col("batch") == only)
+            bank = self._rows("bank").filter(F.col("batch") == only)
+            card = self._rows("card").filter(F.col("batch") == only)
             bank, card = bank.drop("batch", "Year", "Month"), card.drop("batch", "Year", "Month")
         else:
             bank = self._state("bank", upto, months)
@@ -218,17 +235,15 @@ class LedgerStore:
 
     def _rebuild_months(self, batch: int) -> None:
         touched = self._touched_months(batch)
-        if not touched:
-            return
         wanted = self.spark.createDataFrame([(k // 100, k % 100) for k in touched], "Year int, Month int")
+        self._replace(wanted, "months", batch)
         tx = self._transactions(batch, months=touched)
         spans = self._spans(batch).withColumnsRenamed({"lo": "_lo", "hi": "_hi"})
         filled = fill_ledger_defaults(fill_date_gaps_in_months(tx, wanted, KEYS, spans=spans))
         rebuilt = add_year_month(filled).select(*_LEDGER)
-        _write_partition(rebuilt, self.path("ledger"), ["Year", "Month"])
-        months = self.spark.read.parquet(self.path("ledger")).filter(_in_months(touched))
-        report = monthly_cash_flow(sign_amounts(months), KEYS)
-        _write_partition(report, self.path("report"), ["Year", "Month"])
+        self._replace(rebuilt, "ledger", batch, ["Year", "Month"])
+        months = self._rows("ledger").filter(F.col("batch") == batch).drop("batch")
+        self._replace(monthly_cash_flow(sign_amounts(months), KEYS), "report", batch, ["Year", "Month"])
 
 
 def _by_month(df: DataFrame) -> DataFrame:

@@ -58,3 +58,33 @@ def test_refreshes_equal_full_build_and_resume(spark, inputs, tmp_path):
 
     assert not refresh_ledger(LedgerStore(spark, root), bank, card, accounts)
     assert _bag(LedgerStore(spark, root).ledger()) == full
+
+
+class StopsBeforeReport(LedgerStore):
+    """A store that stops after it has written a batch's ledger months."""
+
+    def _replace(self, df, name, batch, partition_by=()):
+        if name == "report":
+            raise _Stopped()
+        super()._replace(df, name, batch, partition_by)
+
+
+def test_stopped_run_is_forgotten_by_a_run_with_an_earlier_cut_off(spark, inputs, tmp_path):
+    bank, card, accounts = inputs
+    root = str(tmp_path / "store")
+    with pytest.raises(_Stopped):
+        refresh_ledger(StopsBeforeReport(spark, root), bank, card, accounts)
+    assert not refresh_ledger(LedgerStore(spark, root), bank, card, accounts, dt.datetime(2000, 1, 1))
+    assert refresh_ledger(LedgerStore(spark, root), bank, card, accounts, CUT)
+    store = LedgerStore(spark, root)
+    early = build_ledger(bank.filter(f"exported_at < '{CUT}'"), card.filter(f"exported_at < '{CUT}'"), accounts)
+    assert _bag(store.ledger()) == _bag(early.select(*store.ledger().columns))
+    assert refresh_ledger(LedgerStore(spark, root), bank, card, accounts)
+    assert _bag(store.ledger()) == _bag(build_ledger(bank, card, accounts).select(*store.ledger().columns))
+
+
+def test_first_batch_of_cards_only(spark, inputs, tmp_path):
+    bank, card, accounts = inputs
+    store = LedgerStore(spark, str(tmp_path / "store"))
+    assert refresh_ledger(store, bank.limit(0), card, accounts)
+    assert _bag(store.ledger()) == _bag(build_ledger(bank.limit(0), card, accounts).select(*store.ledger().columns))
