@@ -7,11 +7,10 @@ The plan never shuffles transactions.  Gap filling is written as
 
 which yields the same rows as a left join from the calendar.  The empty days
 of a holder are ``array_except(sequence(first, last), days)``, where ``days``
-is the set of the holder's transaction days, gathered by one aggregation
-that is partial on the map side: each task sends at most one set of distinct
-days per holder, so what crosses the network is bounded by the calendar
-(days in the span) times the number of tasks, even when one holder owns a
-third of all rows.  No join is needed.
+is the set of the holder's transaction days.  Days are made distinct first,
+on the map side and then by holder and day, so a holder's set is gathered from
+as many rows as there are days in the span, even when one holder owns a third
+of all transactions.  No join is needed.
 """
 
 from __future__ import annotations
@@ -46,8 +45,7 @@ def date_spine(bounds: DataFrame, keys: Sequence[str] = ("owner_id",),
 
 def gap_days(tx: DataFrame, keys: Sequence[str] = ("owner_id",)) -> DataFrame:
     """Calendar days inside each key's bounds that have no transaction."""
-    dated = tx.filter(F.col("Date").isNotNull())
-    spans = dated.groupBy(*keys).agg(F.min("Date").alias("_lo"), F.max("Date").alias("_hi"),
+    spans = transaction_days(tx, keys).groupBy(*keys).agg(F.min("Date").alias("_lo"), F.max("Date").alias("_hi"),
                                      F.collect_set("Date").alias("_days"))
     empty = F.array_except(F.sequence(F.col("_lo"), F.col("_hi")), F.col("_days"))
     return spans.select(*keys, F.explode(empty).alias("Date"))

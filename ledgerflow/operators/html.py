@@ -89,6 +89,9 @@ def flat_text(node: Node) -> str:
     return " ".join("".join(node.strings()).split())
 
 
+TABLE_TAGS = frozenset({"caption", "table", "tbody", "td", "tfoot", "th", "thead", "tr"})
+
+
 class _TreeBuilder(HTMLParser):
     """A forgiving tree builder: void elements take no children, a new row or
     cell closes the open one, and a stray end tag is ignored."""
@@ -126,9 +129,11 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         if tag in VOID_TAGS:
             return
+        # A stray end tag closes nothing outside its cell or table.
+        holders = frozenset({"table"}) if tag in TABLE_TAGS else frozenset({"td", "th", "table"})
         n = self.cur
         while n is not None and n.tag != tag:
-            n = n.parent
+            n = None if n.tag in holders else n.parent
         if n is not None and n.parent is not None:
             self.cur = n.parent
 
@@ -180,7 +185,7 @@ def _unique(nodes: list[Node]) -> list[Node]:
 def statement_rows(html: str, layout: str) -> list[dict]:
     """Candidate rows of the layout's transactions table, in document order.
     Positional: every row of the first matching table.  Tagged: every row of
-    every matching table.  Card: every row of each matching table's body."""
+    every matching table.  Card: every row of each matching table's bodies."""
     root = parse_html(html)
     tables = [t for t in root.find_all("table")]
     if layout == "positional":
@@ -189,8 +194,7 @@ def statement_rows(html: str, layout: str) -> list[dict]:
     elif layout == "tagged":
         trs = [tr for t in tables if t.has_class(*TAGGED_TABLE) for tr in t.find_all("tr")]
     elif layout == "card":
-        bodies = [t.find("tbody") for t in tables if t.has_class(*CARD_TABLE)]
-        trs = [tr for b in bodies if b is not None for tr in b.find_all("tr")]
+        trs = [tr for t in tables if t.has_class(*CARD_TABLE) for b in t.find_all("tbody") for tr in b.find_all("tr")]
     else:
         trs = []
     return [_row(tr) for tr in _unique(trs)]

@@ -137,15 +137,15 @@ def tagged_statements(spark: SparkSession, root: str) -> DataFrame:
 
 def card_statements(spark: SparkSession, root: str) -> DataFrame:
     """Card pages to stitched statements, each written as a CSV folder named
-    by its statement period label, with the manifest beside them.
-    Statements whose label is null are still returned, and written under
-    the null partition."""
+    by its statement period label and capture, as labels can be shared, with
+    the manifest beside them.  Statements whose label is null are still
+    returned, and written under the null label."""
     out = run_folder(spark, "card-statements")
     rows = _persist_stitched(spark, root, "card", out)
     manifest = statement_periods(rows)
     manifest.write.mode("overwrite").parquet(f"{out}/manifest")
     labelled = rows.join(spark.read.parquet(f"{out}/manifest").select("capture_id", "label"), "capture_id")
-    _write_captures(labelled, f"{out}/credit", CARD_VALUES, ["label"])
+    _write_captures(labelled, f"{out}/credit", CARD_VALUES, ["label", "capture_id"])
     return rows
 
 

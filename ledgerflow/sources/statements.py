@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.functions import key_all
 from ledgerflow.schemas import BANK_COLUMNS, BANK_EXPORT_SCHEMA, CARD_COLUMNS, CARD_EXPORT_SCHEMA, RAW_BANK_SCHEMA, RAW_CARD_SCHEMA
@@ -37,7 +38,8 @@ def read_statement_csv(spark: SparkSession, paths: str | list[str], kind: str =
     opts = dict(CSV_READ)
     if split_files:
         opts["multiLine"] = "false"
-    return (spark.read.schema(schema).options(**opts).csv(paths)
+    keys = "kind string, account_key string"  # else a key such as 007 would be read as a number
+    return (spark.read.schema(T.StructType([*schema.fields, *T.StructType.fromDDL(keys).fields])).options(**opts).csv(paths)
                  .withColumn("source_file", F.col("_metadata.file_path")))
 
 
