@@ -182,7 +182,8 @@ def encode(text: Column, vocabulary: bytes) -> Column:
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                         pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
 
-    return token_ids(text)
+    # Spark copies a deterministic function into every expression that uses the ids, and would encode for each.
+    return token_ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: bytes) -> Column:
