@@ -26,12 +26,15 @@ from ledgerflow.llm.batches import pieces
 #: The split pattern of the byte-level BPE vocabularies with 50,256 ranks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded words that a Python worker remembers before it starts afresh.
-MEMO_WORDS = 400_000
+#: Encoded words that a Python worker remembers within a batch before it starts afresh.
+MEMO_WORDS = 300_000
 
 #: Words of up to so many bytes are merged many at a time.
 SHORT_BYTES = 64
 
+#: Short words merged in one go; their arrays fit into a processor's cache.
+LOCKSTEP_WORDS = 16_384
+
 #: Leaf of a position where no pair starts that the vocabulary can merge.
 NO_PAIR = np.iinfo(np.int64).max
 
@@ -95,7 +98,6 @@ class WordEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs = {(ranks[token[:cut]] << 32) + ranks[token[cut:]]: rank for token, rank in ranks.items()
                  for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
@@ -151,7 +153,9 @@ class WordEncoder:
             else:
                 by_width.setdefault(1 << (len(raw) - 1).bit_length(), []).append((word, raw))
         for width, group in by_width.items():
-            self.memo.update(zip([word for word, _ in group], self._merge_short([raw for _, raw in group], width)))
+            for start in range(0, len(group), LOCKSTEP_WORDS):
+                part = group[start:start + LOCKSTEP_WORDS]
+                self.memo.update(zip([word for word, _ in part], self._merge_short([raw for _, raw in part], width)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed as 32-bit integers."""
@@ -161,9 +165,6 @@ class WordEncoder:
         self._learn(set(chain.from_iterable(words)).difference(self.memo))
         return [b"".join(map(self.memo.__getitem__, line)) for line in words]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def word_encoder(vocabulary: bytes) -> WordEncoder:
@@ -171,6 +172,11 @@ def word_encoder(vocabulary: bytes) -> WordEncoder:
     return WordEncoder(read_ranks(vocabulary))
 
 
+@lru_cache(maxsize=2)
+def tokens_by_id(vocabulary: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(vocabulary).items()}
+
+
 def encode(text: Column, vocabulary: bytes) -> Column:
     """The token ids of ``text`` as an array; ``vocabulary`` is the content of a rank file."""
     @F.arrow_udf("array<int>")
@@ -178,6 +184,7 @@ def encode(text: Column, vocabulary: bytes) -> Column:
         encoder, packed = word_encoder(vocabulary), []
         for _, piece in pieces(texts):
             packed += encoder.encode(["" if text is None else text for text in piece.to_pylist()])
+        encoder.memo.clear()  # a worker that waits for its next task keeps its memory
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                         pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
@@ -190,8 +197,8 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
     """The bytes that the token ids stand for; null ids give null."""
     @F.arrow_udf("binary")
     def token_bytes(rows: pa.Array) -> pa.Array:
-        encoder = word_encoder(vocabulary)
-        return pa.array([None if not row.is_valid else encoder.decode(row.values.to_pylist()) for row in rows],
+        tokens = tokens_by_id(vocabulary)
+        return pa.array([b"".join(map(tokens.__getitem__, row.values.to_pylist())) if row.is_valid else None for row in rows],
                         pa.binary())
 
     return token_bytes(ids)

@@ -48,7 +48,7 @@ KEY_HASHES = 3
 TILE_MEMBERS, TILE_SHINGLES = 4096, 1 << 18
 
 #: Text bytes hashed at once.
-HASHED_BYTES = 1 << 20
+HASHED_BYTES = 1 << 19
 
 _U = np.uint64
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])

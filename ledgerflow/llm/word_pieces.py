@@ -27,8 +27,8 @@ from ledgerflow.llm.byte_bpe import read_ranks
 #: Words: runs of letters and marks, runs of digits, and single other characters but white space.
 WORD_PATTERN = r"[\p{L}\p{M}]+|\p{N}+|[^\s\p{L}\p{M}\p{N}]"
 
-#: Word counts that a Python worker remembers before it starts afresh.
-MEMO_WORDS = 1_000_000
+#: Word counts that a Python worker remembers within a batch before it starts afresh.
+MEMO_WORDS = 400_000
 
 
 class PieceCounter:
@@ -100,6 +100,7 @@ def count_pieces(text: Column, vocabulary: bytes) -> Column:
     def counts(texts: pa.Array) -> pa.Array:
         counter = piece_counter(vocabulary)
         rows = [counter.count(text) for _, piece in pieces(texts) for text in piece.to_pylist()]
+        counter.memo.clear()  # a worker that waits for its next task keeps its memory
         return pa.StructArray.from_arrays([pa.array([row[k] for row in rows], pa.int64()) for k in (0, 1)],
                                           ["n_words", "n_pieces"])
 
