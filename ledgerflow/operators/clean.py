@@ -70,23 +70,49 @@ def normalize_card_statement(df: DataFrame) -> DataFrame:
     return _typed(df, ["Amount"], ["Category", "Merchant"]).filter("_ok").drop("_ok")
 
 
-def statement_rejects(df: DataFrame, source: str, money: Sequence[str],
-                      lineage: Sequence[str] = ("file_id", "line_no", "account_id")) -> DataFrame:
-    """One row per failing cell per row occurrence: ``source, *lineage,
-    column_name, reason, value``.  A narrow step: no shuffle."""
-    date_reason = (F.when(date_is_missing("Date"), F.lit(MISSING_DATE))
-                   .when(statement_date_error("Date"), F.lit(UNREADABLE_DATE)))
-    cells = [F.struct(F.lit("Date").alias("column_name"), date_reason.alias("reason"),
-                      F.col("Date").alias("value"))]
-    for c in _present(df, money):
+def _failing_cells(money: Sequence[str], within: str = "") -> Column:
+    """The cells that block a row, with their reasons; ``within`` is the prefix
+    of a struct that holds the raw text."""
+    date = f"{within}Date"
+    date_reason = (F.when(date_is_missing(date), F.lit(MISSING_DATE))
+                   .when(statement_date_error(date), F.lit(UNREADABLE_DATE)))
+    cells = [F.struct(F.lit("Date").alias("column_name"), date_reason.alias("reason"), F.col(date).alias("value"))]
+    for c in money:
         cells.append(F.struct(F.lit(c).alias("column_name"),
-                              F.when(money_error(c), F.lit(UNREADABLE_MONEY)).alias("reason"),
-                              F.col(c).alias("value")))
-    failing = F.filter(F.array(*cells), lambda x: x["reason"].isNotNull())
+                              F.when(money_error(f"{within}{c}"), F.lit(UNREADABLE_MONEY)).alias("reason"),
+                              F.col(f"{within}{c}").alias("value")))
+    return F.filter(F.array(*cells), lambda x: x["reason"].isNotNull())
+
+
+def _listed(df: DataFrame, source: str, failing: Column, lineage: Sequence[str]) -> DataFrame:
     return (df.select(*lineage, F.explode(failing).alias("cell"))
               .select(F.lit(source).alias("source"), *lineage, "cell.column_name", "cell.reason", "cell.value"))
 
 
+REJECT_LINEAGE = ("file_id", "line_no", "account_id")
+
+
+def statement_rejects(df: DataFrame, source: str, money: Sequence[str],
+                      lineage: Sequence[str] = REJECT_LINEAGE) -> DataFrame:
+    """One row per failing cell per row occurrence: ``source, *lineage,
+    column_name, reason, value``.  A narrow step: no shuffle."""
+    return _listed(df, source, _failing_cells(_present(df, money)), lineage)
+
+
+def type_with_rejects(df: DataFrame, money: Sequence[str], text: Sequence[str]) -> DataFrame:
+    """Every row typed, with ``_ok`` and, for a row that does not read, its
+    failing cells in ``_rejects``: one table from which both the typed rows
+    and the quarantine can be taken without parsing again."""
+    present = _present(df, money)
+    typed = _typed(df.withColumn("_raw", F.struct("Date", *present)), money, text)
+    return typed.withColumn("_rejects", F.when(~F.col("_ok"), _failing_cells(present, "_raw."))).drop("_raw")
+
+
+def listed_rejects(typed: DataFrame, source: str, lineage: Sequence[str] = REJECT_LINEAGE) -> DataFrame:
+    """``statement_rejects`` of a table made by ``type_with_rejects``."""
+    return _listed(typed.filter(~F.col("_ok")), source, F.col("_rejects"), lineage)
+
+
 def validate_statements(bank: DataFrame, card: DataFrame) -> DataFrame:
     """Failing cells of bank and card rows, with their reasons."""
     return statement_rejects(bank, "bank", BANK_MONEY).unionByName(statement_rejects(card, "card", ["Amount"]))

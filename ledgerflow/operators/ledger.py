@@ -51,18 +51,21 @@ def fix_withdrawal_sign(df: DataFrame, mode: str = "abs") -> DataFrame:
 
 def zero_fill_amounts(df: DataFrame, money: Sequence[str] = BANK_MONEY) -> DataFrame:
     """For accounts with ``fill_blank_amounts``, null money becomes 0.00.
-    Only money columns are filled; descriptions are left for the defaults."""
+    Only money columns are filled, those that ``df`` has; descriptions are
+    left for the defaults."""
     zero = F.lit(0).cast(MONEY_TYPE)
     fill = F.coalesce(F.col("fill_blank_amounts"), F.lit(False))
-    return df.withColumns({c: F.when(fill, F.coalesce(F.col(c), zero)).otherwise(F.col(c)) for c in money})
+    return df.withColumns({c: F.when(fill, F.coalesce(F.col(c), zero)).otherwise(F.col(c))
+                           for c in money if c in df.columns})
 
 
 def dedupe_statements(df: DataFrame, keys: Sequence[str] = ("owner_id",)) -> DataFrame:
     """Distinct bank rows on the keys and the five statement columns, nulls
-    equal; account, file and line are ignored.  Idempotent.  The aggregate is
-    partial on the map side, and the shuffle key includes date and
-    description, so one busy holder does not land in one task."""
-    return df.select(*keys, "Date", "Description", *BANK_MONEY).distinct()
+    equal; account, file and line are ignored, and so is a money column that
+    ``df`` lacks.  Idempotent.  The aggregate is partial on the map side, and
+    the shuffle key includes date and description, so one busy holder does
+    not land in one task."""
+    return df.select(*keys, "Date", "Description", *(c for c in BANK_MONEY if c in df.columns)).distinct()
 
 
 def union_statements(frames: Sequence[DataFrame]) -> DataFrame:

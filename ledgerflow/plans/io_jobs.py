@@ -1,4 +1,5 @@
-"""Jobs that write tables and read them back."""
+"""Jobs that write tables and read them back: in the folder ``out``, or in a
+new one of the shared folder."""
 
 from __future__ import annotations
 
@@ -6,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.plans.ledger import build_ledger
+from ledgerflow.plans.ledger import build_typed_ledger, stage_statements
 from ledgerflow.schemas import BANK_EXPORT_SCHEMA, CARD_EXPORT_SCHEMA
 from ledgerflow.session import run_folder
 from ledgerflow.sources import tables
@@ -20,11 +21,12 @@ from ledgerflow.sources.statements import (
 )
 
 
-def write_ledger(spark: SparkSession, root: str) -> DataFrame:
+def write_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every holder's ledger partitioned by Year and Month and return
     the rows per written partition, counted from the table read back."""
-    out = run_folder(spark, "write-ledger")
-    ledger = build_ledger(tables.bank_rows(spark, root), tables.card_rows(spark, root), tables.accounts(spark, root))
+    out = out or run_folder(spark, "write-ledger")
+    typed = stage_statements(tables.bank_rows(spark, root), tables.card_rows(spark, root), out)
+    ledger = build_typed_ledger(*typed, tables.accounts(spark, root))
     write_ledger_table(ledger, f"{out}/ledger")
     return spark.read.parquet(f"{out}/ledger").groupBy("Year", "Month").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -35,12 +37,12 @@ def _written_schema(kind: str) -> T.StructType:
     return T.StructType(base.fields + [T.StructField("account_name", T.StringType(), True)])
 
 
-def write_statements(spark: SparkSession, root: str) -> DataFrame:
+def write_statements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write raw bank and card rows as CSV with a header, partitioned by the
     account's kind and storage key (credit apart from banking), and return
     the rows per account counted from the files read back.  Rows keep
     account_id and account_name, since keys of different accounts collide."""
-    out = run_folder(spark, "statements")
+    out = out or run_folder(spark, "statements")
     accounts = tables.accounts(spark, root)
     back = []
     for kind, rows in (("bank", tables.bank_rows(spark, root)), ("card", tables.card_rows(spark, root))):
@@ -57,10 +59,10 @@ def write_statements(spark: SparkSession, root: str) -> DataFrame:
                    .select("kind", "account_key", "account_id", "account_name", "rows"))
 
 
-def statement_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+def statement_csv_round_trip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the bank export rows as CSV with a header to a fresh folder and
     read the folder back with the fixed schema."""
-    out = run_folder(spark, "round-trip")
+    out = out or run_folder(spark, "round-trip")
     text = as_statement_text(tables.bank_rows(spark, root), "bank")
     write_statement_csv(text, f"{out}/bank")
     return spark.read.schema(BANK_EXPORT_SCHEMA).options(**CSV_READ).csv(f"{out}/bank")

@@ -19,7 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.clean import normalize_bank_statement, normalize_card_statement, validate_statements
+from ledgerflow.operators.clean import (
+    listed_rejects,
+    normalize_bank_statement,
+    normalize_card_statement,
+    type_with_rejects,
+)
 from ledgerflow.operators.gaps import fill_date_gaps
 from ledgerflow.operators.ledger import (
     add_year_month,
@@ -34,6 +39,7 @@ from ledgerflow.operators.ledger import (
     zero_fill_amounts,
 )
 from ledgerflow.operators.reports import monthly_cash_flow, sign_amounts
+from ledgerflow.schemas import BANK_MONEY
 from ledgerflow.session import run_folder
 from ledgerflow.sources import tables
 from ledgerflow.sources.ledger_io import write_ledger
@@ -41,27 +47,32 @@ from ledgerflow.sources.ledger_io import write_ledger
 OWNER = ("owner_id",)
 
 
-def ruled_bank_rows(bank_raw: DataFrame, accounts: DataFrame, sign_mode: str = "abs",
+def ruled_bank_rows(typed: DataFrame, accounts: DataFrame, sign_mode: str = "abs",
                     zero_fill: bool = True) -> DataFrame:
     """Typed bank rows with the account rules applied, lineage kept."""
-    typed = with_account_rules(normalize_bank_statement(bank_raw), accounts)
-    ruled = fix_withdrawal_sign(typed, sign_mode)
+    ruled = fix_withdrawal_sign(with_account_rules(typed, accounts), sign_mode)
     if zero_fill:
         ruled = zero_fill_amounts(ruled)
     return ruled
 
 
+def typed_transactions(bank: DataFrame, card: DataFrame, accounts: DataFrame, keys: Sequence[str] = OWNER,
+                       sign_mode: str = "abs", zero_fill: bool = True, dedupe: bool = True) -> DataFrame:
+    """``ledger_transactions`` of rows that are typed already."""
+    bank = ruled_bank_rows(bank, accounts, sign_mode, zero_fill)
+    if dedupe:
+        bank = dedupe_statements(bank, keys)
+    bank_tx = unpivot_bank_rows(bank, [*keys, "Date", "Description"])
+    return default_category(union_transactions(bank_tx, conform_card_rows(card, keys)))
+
+
 def ledger_transactions(bank_raw: DataFrame, card_raw: DataFrame, accounts: DataFrame,
                         keys: Sequence[str] = OWNER, sign_mode: str = "abs", zero_fill: bool = True,
                         dedupe: bool = True) -> DataFrame:
     """Bank and card transactions with default categories:
     ``*keys, Date, Description, Amount, Type, Category``."""
-    bank = ruled_bank_rows(bank_raw, accounts, sign_mode, zero_fill)
-    if dedupe:
-        bank = dedupe_statements(bank, keys)
-    bank_tx = unpivot_bank_rows(bank, [*keys, "Date", "Description"])
-    card_tx = conform_card_rows(normalize_card_statement(card_raw), keys)
-    return default_category(union_transactions(bank_tx, card_tx))
+    return typed_transactions(normalize_bank_statement(bank_raw), normalize_card_statement(card_raw), accounts,
+                              keys, sign_mode, zero_fill, dedupe)
 
 
 def ledger_from_transactions(tx: DataFrame, keys: Sequence[str] = OWNER,
@@ -73,15 +84,23 @@ def ledger_from_transactions(tx: DataFrame, keys: Sequence[str] = OWNER,
                                          "Year", "Month", "is_gap")
 
 
+def build_typed_ledger(bank: DataFrame, card: DataFrame, accounts: DataFrame,
+                       keys: Sequence[str] = OWNER) -> DataFrame:
+    """``build_ledger`` of rows that are typed already.  Day sets are gathered
+    from the transactions before deduplication, which have the same days, so
+    the deduplication shuffle runs once."""
+    tx = typed_transactions(bank, card, accounts, keys)
+    days = typed_transactions(bank, card, accounts, keys, dedupe=False)
+    return ledger_from_transactions(tx, keys, days_from=days)
+
+
 def build_ledger(bank_raw: DataFrame, card_raw: DataFrame, accounts: DataFrame,
                  keys: Sequence[str] = OWNER) -> DataFrame:
     """The deduplicated daily ledger per key (per holder by default; ``keys=()``
-    treats all rows as one holder's).  Day sets are gathered from the
-    transactions before deduplication, which have the same days, so the
-    deduplication shuffle runs once."""
-    tx = ledger_transactions(bank_raw, card_raw, accounts, keys)
-    days = ledger_transactions(bank_raw, card_raw, accounts, keys, dedupe=False)
-    return ledger_from_transactions(tx, keys, days_from=days)
+    treats all rows as one holder's), as one lazy plan.  It parses the raw
+    text for the transactions and again for the day sets; jobs that may write
+    use ``stage_statements`` and ``build_typed_ledger``, which parse once."""
+    return build_typed_ledger(normalize_bank_statement(bank_raw), normalize_card_statement(card_raw), accounts, keys)
 
 
 def build_signed_ledger(bank_raw: DataFrame, card_raw: DataFrame, accounts: DataFrame,
@@ -110,47 +129,60 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataF
 # Jobs over the landed tables -------------------------------------------------
 
 
-def write_quarantine(bank_raw: DataFrame, card_raw: DataFrame, path: str) -> None:
-    """Write every blocking cell with its reason."""
-    validate_statements(bank_raw, card_raw).write.mode("overwrite").parquet(path)
+def stage_statements(bank_raw: DataFrame, card_raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every raw row once.  The typed rows are written under ``out``,
+    the failing cells of those left out to ``out``/quarantine; returns the
+    readable bank and card rows."""
+    typed = {"bank": type_with_rejects(bank_raw, BANK_MONEY, ["Description"]),
+             "card": type_with_rejects(card_raw, ["Amount"], ["Category", "Merchant"])}
+    staged = {}
+    for source, rows in typed.items():
+        rows.write.mode("overwrite").parquet(f"{out}/typed_{source}")
+        staged[source] = rows.sparkSession.read.schema(rows.schema).parquet(f"{out}/typed_{source}")
+    rejects = [listed_rejects(rows, source) for source, rows in staged.items()]
+    rejects[0].unionByName(rejects[1]).write.mode("overwrite").parquet(f"{out}/quarantine")
+    bank, card = (rows.filter("_ok").drop("_ok", "_rejects") for rows in staged.values())
+    return bank, card
 
 
-def owner_ledgers_job(spark: SparkSession, root: str, keys: Sequence[str] = OWNER) -> DataFrame:
+def owner_ledgers_job(spark: SparkSession, root: str, keys: Sequence[str] = OWNER, out: str | None = None) -> DataFrame:
     """Build every holder's ledger, quarantine the rows left out, write the
-    ledger partitioned by Year and Month, and return the written ledger."""
+    ledger partitioned by Year and Month, and return the written ledger.  The
+    tables ``ledger`` and ``quarantine`` are in the folder ``out``, or in a
+    new one of the shared folder."""
     bank, card, accounts = _inputs(spark, root)
-    out = run_folder(spark, "ledger")
-    write_quarantine(bank, card, f"{out}/quarantine")
-    write_ledger(build_ledger(bank, card, accounts, keys), f"{out}/ledger")
+    out = out or run_folder(spark, "ledger")
+    write_ledger(build_typed_ledger(*stage_statements(bank, card, out), accounts, keys), f"{out}/ledger")
     cols = [*keys, "Date", "Description", "Amount", "Type", "Category", "Year", "Month", "is_gap"]
     return spark.read.parquet(f"{out}/ledger").select(*cols)
 
 
-def owner_ledgers(spark: SparkSession, root: str) -> DataFrame:
+def owner_ledgers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every holder's deduplicated daily ledger (written, then read back)."""
-    return owner_ledgers_job(spark, root, OWNER)
+    return owner_ledgers_job(spark, root, OWNER, out)
 
 
-def combined_ledger(spark: SparkSession, root: str) -> DataFrame:
+def combined_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """All rows as one holder's ledger (written, then read back)."""
-    return owner_ledgers_job(spark, root, ())
+    return owner_ledgers_job(spark, root, (), out)
 
 
-def signed_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The second ledger variant with signed amounts, written and read back."""
+def signed_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The second ledger variant with signed amounts, written to the table
+    ``signed_ledger`` in ``out`` and read back."""
     bank, card, accounts = _inputs(spark, root)
-    out = run_folder(spark, "signed-ledger")
+    out = out or run_folder(spark, "signed-ledger")
     build_signed_ledger(bank, card, accounts).write.mode("overwrite").parquet(f"{out}/signed_ledger")
     return spark.read.parquet(f"{out}/signed_ledger")
 
 
-def cash_flow_report_job(spark: SparkSession, root: str) -> DataFrame:
+def cash_flow_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Raw statements to each holder's monthly report: quarantine the rows
-    left out, write the report table and return it."""
+    left out, write the table ``monthly_cash_flow`` in ``out`` and return it."""
     bank, card, accounts = _inputs(spark, root)
-    out = run_folder(spark, "cash-flow")
-    write_quarantine(bank, card, f"{out}/quarantine")
-    cash_flow_report(bank, card, accounts).write.mode("overwrite").parquet(f"{out}/monthly_cash_flow")
+    out = out or run_folder(spark, "cash-flow")
+    ledger = build_typed_ledger(*stage_statements(bank, card, out), accounts)
+    monthly_cash_flow(sign_amounts(ledger), OWNER).write.mode("overwrite").parquet(f"{out}/monthly_cash_flow")
     return spark.read.parquet(f"{out}/monthly_cash_flow")
 
 

@@ -4,7 +4,8 @@ Each job filters the pages to one layout before the HTML stage (the filter
 reaches the Parquet scan), parses every page once, and derives rows, counts,
 stitched statements and manifests from the parsed arrays.  Whole-statement
 jobs persist the extracted rows once, then write one CSV folder per saved
-statement from that copy, so the HTML is never parsed twice.
+statement from that copy, so the HTML is never parsed twice.  They write to the folder
+``out``, or to a new one of the shared folder.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import key_all, parse_statement_date
 from ledgerflow.operators import extract
-from ledgerflow.plans.ledger import OWNER, build_ledger, write_quarantine
+from ledgerflow.plans.ledger import build_typed_ledger, stage_statements
 from ledgerflow.plans.profiles import period_label
 from ledgerflow.session import run_folder
 from ledgerflow.sources import tables
@@ -115,32 +116,32 @@ def _write_captures(rows: DataFrame, path: str, values: list[str], partition_by:
          .partitionBy(*partition_by).csv(path))
 
 
-def positional_statements(spark: SparkSession, root: str) -> DataFrame:
+def positional_statements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Positional pages to ordered statements, one CSV folder per saved
     statement under the banking folder of its account."""
-    out = run_folder(spark, "positional-statements")
+    out = out or run_folder(spark, "positional-statements")
     rows = _persist_stitched(spark, root, "positional", out)
     keyed = rows.withColumn("account_key", key_all("account"))
     _write_captures(keyed, f"{out}/banking", BANK_VALUES, ["account_key", "capture_id"])
     return rows
 
 
-def tagged_statements(spark: SparkSession, root: str) -> DataFrame:
+def tagged_statements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Tagged pages to ordered statements, written under their account key;
     the account name stays in the file, since keys can collide."""
-    out = run_folder(spark, "tagged-statements")
+    out = out or run_folder(spark, "tagged-statements")
     rows = _persist_stitched(spark, root, "tagged", out)
     keyed = rows.withColumn("account_key", key_all("account"))
     _write_captures(keyed, f"{out}/banking", [*BANK_VALUES, "account"], ["account_key", "capture_id"])
     return rows
 
 
-def card_statements(spark: SparkSession, root: str) -> DataFrame:
+def card_statements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Card pages to stitched statements, each written as a CSV folder named
     by its statement period label and capture, as labels can be shared, with
     the manifest beside them.  Statements whose label is null are still
     returned, and written under the null label."""
-    out = run_folder(spark, "card-statements")
+    out = out or run_folder(spark, "card-statements")
     rows = _persist_stitched(spark, root, "card", out)
     manifest = statement_periods(rows)
     manifest.write.mode("overwrite").parquet(f"{out}/manifest")
@@ -173,13 +174,13 @@ def page_statements(spark: SparkSession, root: str, out: str) -> tuple[DataFrame
     return as_export(f"{out}/bank_rows"), as_export(f"{out}/card_rows")
 
 
-def ledger_from_pages(spark: SparkSession, root: str) -> DataFrame:
+def ledger_from_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Statements extracted from saved pages feed the per-holder ledger:
     rows left out are quarantined, and the ledger is written partitioned by
     Year and Month and returned as written."""
-    out = run_folder(spark, "ledger-from-pages")
+    out = out or run_folder(spark, "ledger-from-pages")
     bank, card = page_statements(spark, root, out)
-    write_quarantine(bank, card, f"{out}/quarantine")
-    write_ledger(build_ledger(bank, card, tables.accounts(spark, root), OWNER), f"{out}/ledger")
+    typed = stage_statements(bank, card, out)
+    write_ledger(build_typed_ledger(*typed, tables.accounts(spark, root)), f"{out}/ledger")
     return spark.read.parquet(f"{out}/ledger").select(
         "owner_id", "Date", "Description", "Amount", "Type", "Category", "Year", "Month", "is_gap")

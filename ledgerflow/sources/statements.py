@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions import key_all
-from ledgerflow.schemas import BANK_COLUMNS, BANK_EXPORT_SCHEMA, CARD_COLUMNS, CARD_EXPORT_SCHEMA, RAW_BANK_SCHEMA, RAW_CARD_SCHEMA
+from ledgerflow.schemas import BANK_COLUMNS, BANK_EXPORT_SCHEMA, CARD_COLUMNS, CARD_EXPORT_SCHEMA, all_text
+from ledgerflow.session import stored
 
 CSV_READ = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "mode": "PERMISSIVE",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -28,19 +29,37 @@ def statement_columns(kind: str) -> list[str]:
     return BANK_COLUMNS if kind == "bank" else CARD_COLUMNS
 
 
+def header_names(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The column names that each CSV file prints in its first line:
+    ``source_file, names``.  Blank lines before it are skipped."""
+    lines = spark.read.text(paths).select(
+        "value", F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_at"))
+    first = (lines.filter((F.col("_start") == 0) & (F.trim("value") != ""))
+                  .groupBy("source_file").agg(F.min_by("value", "_at").alias("_header")))
+    names = F.split(F.regexp_replace("_header", '["\ufeff\r]', ""), ",")
+    return first.select("source_file", F.transform(names, lambda name: F.trim(name)).alias("names"))
+
+
 def read_statement_csv(spark: SparkSession, paths: str | list[str], kind: str = "bank",
                        split_files: bool = False) -> DataFrame:
     """Statement CSV files with a header row, every column as text, plus the
-    file each row came from (``source_file``).  The schema binds by position,
-    so files whose columns are absent or reordered need a scan of their own
-    before ``union_statements``."""
-    schema = RAW_BANK_SCHEMA if kind == "bank" else RAW_CARD_SCHEMA
+    file each row came from (``source_file``).  Columns are found by the names
+    in each file's own header, so files with other orders can be read in one
+    call; a column that a file lacks is null, and others are left out."""
     opts = dict(CSV_READ)
     if split_files:
         opts["multiLine"] = "false"
+    headers = stored(header_names(spark, paths), "statement_headers")  # Spark then knows how small it is
+    width = headers.agg(F.max(F.size("names"))).first()[0] or 0
+    cells = [f"_{k}" for k in range(width)]
     keys = "kind string, account_key string"  # else a key such as 007 would be read as a number
-    return (spark.read.schema(T.StructType([*schema.fields, *T.StructType.fromDDL(keys).fields])).options(**opts).csv(paths)
-                 .withColumn("source_file", F.col("_metadata.file_path")))
+    rows = (spark.read.schema(T.StructType([*all_text(cells).fields, *T.StructType.fromDDL(keys).fields]))
+                 .options(**opts).csv(paths).withColumn("source_file", F.col("_metadata.file_path")))
+    printed = F.array(*cells) if cells else F.array().cast("array<string>")
+    named = [F.get(printed, (F.array_position("names", name) - 1).cast("int")).alias(name)
+             for name in statement_columns(kind)]
+    return rows.join(headers, "source_file", "left").select(*named, "kind", "account_key", "source_file")
 
 
 def as_statement_text(df: DataFrame, kind: str = "bank") -> DataFrame:
@@ -58,7 +77,11 @@ def as_statement_text(df: DataFrame, kind: str = "bank") -> DataFrame:
 
 def write_statement_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write rows as CSV with a header.  With ``partition_by``, a rewrite
-    replaces only the partitions present in ``df``."""
+    replaces only the partitions present in ``df``, and each folder's rows are
+    brought together first: a folder gets one file, or several where adaptive
+    execution splits it for its size."""
+    if partition_by:
+        df = df.hint("rebalance", *(F.col(c) for c in partition_by))
     writer = df.write.mode("overwrite").options(**CSV_WRITE)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)

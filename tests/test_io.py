@@ -48,6 +48,24 @@ def test_read_statement_csv_quotes_and_lineage(spark, tmp_path):
     assert all(r.source_file.endswith("chequing.csv") for r in rows)
 
 
+def test_statement_columns_are_found_by_header_name(spark, tmp_path):
+    # Made-up exports: one in the usual order, one reordered, one without Balance and with a column of its own.
+    (tmp_path / "a.csv").write_text("Date,Description,Withdrawals,Deposits,Balance\na,b,1,2,3\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text('\ufeff"Date",Deposits,Withdrawals,Balance,Description\r\na,2,1,3,"b"\r\n', encoding="utf-8")
+    (tmp_path / "c.csv").write_text("Branch,Description,Date,Withdrawals,Deposits\nx,b,a,1,2\n", encoding="utf-8")
+    (tmp_path / "d.csv").write_text("", encoding="utf-8")
+    rows = read_statement_csv(spark, str(tmp_path)).orderBy("source_file").collect()
+    assert [tuple(r)[:5] for r in rows] == [("a", "b", "1", "2", "3"), ("a", "b", "1", "2", "3"), ("a", "b", "1", "2", None)]
+
+
+def test_statement_folders_have_one_file_each_and_keep_text_keys(spark, tmp_path):
+    rows = spark.range(400).selectExpr("cast(id as string) AS Date", "'banking' AS kind", "concat('00', id % 4) AS account_key")
+    root = tmp_path / "statements"
+    write_statement_csv(rows.repartition(8), str(root), partition_by=("kind", "account_key"))
+    assert len(list(root.rglob("part-*.csv"))) == 4
+    assert {r.account_key for r in read_statement_csv(spark, str(root)).collect()} == {"000", "001", "002", "003"}
+
+
 def test_statement_folders_keep_colliding_names(spark, tmp_path):
     accounts = spark.createDataFrame(
         [(11, "banking", "A-1"), (12, "banking", "A 1")], "account_id bigint, kind string, account_name string")
