@@ -43,7 +43,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ledgerflow.operators.clean import normalize_card_statement, validate_statements
+from ledgerflow.operators.clean import normalize_bank_statement, normalize_card_statement, validate_statements
 from ledgerflow.operators.gaps import fill_date_gaps_in_months
 from ledgerflow.operators.ledger import (
     add_year_month,
@@ -170,7 +170,7 @@ class LedgerStore:
 
         self._replace(validate_statements(bank, card), "quarantine", batch)
 
-        ruled = ruled_bank_rows(bank, accounts)
+        ruled = ruled_bank_rows(normalize_bank_statement(bank), accounts)
         fresh = dedupe_statements(ruled, KEYS)
         self._schemas["bank"] = _by_month(fresh).schema
         seen = self._state("bank", batch - 1, _months_of(ruled))
