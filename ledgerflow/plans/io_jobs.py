@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.plans.ledger import build_typed_ledger, stage_statements
+from ledgerflow.plans.ledger import build_typed_ledger, staged_inputs
 from ledgerflow.schemas import BANK_EXPORT_SCHEMA, CARD_EXPORT_SCHEMA
 from ledgerflow.session import run_folder
 from ledgerflow.sources import tables
@@ -25,9 +25,7 @@ def write_ledger(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Write every holder's ledger partitioned by Year and Month and return
     the rows per written partition, counted from the table read back."""
     out = out or run_folder(spark, "write-ledger")
-    typed = stage_statements(tables.bank_rows(spark, root), tables.card_rows(spark, root), out)
-    ledger = build_typed_ledger(*typed, tables.accounts(spark, root))
-    write_ledger_table(ledger, f"{out}/ledger")
+    write_ledger_table(build_typed_ledger(*staged_inputs(spark, root, out)), f"{out}/ledger")
     return spark.read.parquet(f"{out}/ledger").groupBy("Year", "Month").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -103,18 +103,24 @@ def build_ledger(bank_raw: DataFrame, card_raw: DataFrame, accounts: DataFrame,
     return build_typed_ledger(normalize_bank_statement(bank_raw), normalize_card_statement(card_raw), accounts, keys)
 
 
-def build_signed_ledger(bank_raw: DataFrame, card_raw: DataFrame, accounts: DataFrame,
-                        keys: Sequence[str] = OWNER) -> DataFrame:
+def build_typed_signed_ledger(bank: DataFrame, card: DataFrame, accounts: DataFrame,
+                              keys: Sequence[str] = OWNER) -> DataFrame:
     """Second ledger variant: negated (not absolute) withdrawals for sources
     printing them negative, no zero filling, repeated bank rows all kept, no
     Year or Month, and ``Processed_Amount`` leaving deposits as printed."""
-    tx = ledger_transactions(bank_raw, card_raw, accounts, keys, sign_mode="negate", zero_fill=False,
-                             dedupe=False)
+    tx = typed_transactions(bank, card, accounts, keys, sign_mode="negate", zero_fill=False, dedupe=False)
     filled = fill_ledger_defaults(fill_date_gaps(tx, keys, defaults=True))
     return sign_amounts(filled, deposits="keep").select(
         *keys, "Date", "Description", "Amount", "Type", "Category", "is_gap", "Processed_Amount")
 
 
+def build_signed_ledger(bank_raw: DataFrame, card_raw: DataFrame, accounts: DataFrame,
+                        keys: Sequence[str] = OWNER) -> DataFrame:
+    """``build_typed_signed_ledger`` of raw rows, as one lazy plan."""
+    return build_typed_signed_ledger(normalize_bank_statement(bank_raw), normalize_card_statement(card_raw),
+                                     accounts, keys)
+
+
 def cash_flow_report(bank_raw: DataFrame, card_raw: DataFrame, accounts: DataFrame,
                      keys: Sequence[str] = OWNER, include_gaps: bool = True) -> DataFrame:
     """Monthly income, spending and net cash flow per key from raw statements."""
@@ -145,14 +151,20 @@ def stage_statements(bank_raw: DataFrame, card_raw: DataFrame, out: str) -> tupl
     return bank, card
 
 
+def staged_inputs(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Bank and card rows of the landed tables, parsed once into typed tables
+    under ``out`` beside the quarantine, and the accounts."""
+    bank, card, accounts = _inputs(spark, root)
+    return *stage_statements(bank, card, out), accounts
+
+
 def owner_ledgers_job(spark: SparkSession, root: str, keys: Sequence[str] = OWNER, out: str | None = None) -> DataFrame:
     """Build every holder's ledger, quarantine the rows left out, write the
     ledger partitioned by Year and Month, and return the written ledger.  The
     tables ``ledger`` and ``quarantine`` are in the folder ``out``, or in a
     new one of the shared folder."""
-    bank, card, accounts = _inputs(spark, root)
     out = out or run_folder(spark, "ledger")
-    write_ledger(build_typed_ledger(*stage_statements(bank, card, out), accounts, keys), f"{out}/ledger")
+    write_ledger(build_typed_ledger(*staged_inputs(spark, root, out), keys), f"{out}/ledger")
     cols = [*keys, "Date", "Description", "Amount", "Type", "Category", "Year", "Month", "is_gap"]
     return spark.read.parquet(f"{out}/ledger").select(*cols)
 
@@ -170,41 +182,41 @@ def combined_ledger(spark: SparkSession, root: str, out: str | None = None) -> D
 def signed_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The second ledger variant with signed amounts, written to the table
     ``signed_ledger`` in ``out`` and read back."""
-    bank, card, accounts = _inputs(spark, root)
     out = out or run_folder(spark, "signed-ledger")
-    build_signed_ledger(bank, card, accounts).write.mode("overwrite").parquet(f"{out}/signed_ledger")
+    build_typed_signed_ledger(*staged_inputs(spark, root, out)).write.mode("overwrite").parquet(f"{out}/signed_ledger")
     return spark.read.parquet(f"{out}/signed_ledger")
 
 
 def cash_flow_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Raw statements to each holder's monthly report: quarantine the rows
     left out, write the table ``monthly_cash_flow`` in ``out`` and return it."""
-    bank, card, accounts = _inputs(spark, root)
     out = out or run_folder(spark, "cash-flow")
-    ledger = build_typed_ledger(*stage_statements(bank, card, out), accounts)
+    ledger = build_typed_ledger(*staged_inputs(spark, root, out))
     monthly_cash_flow(sign_amounts(ledger), OWNER).write.mode("overwrite").parquet(f"{out}/monthly_cash_flow")
     return spark.read.parquet(f"{out}/monthly_cash_flow")
 
 
 def cash_flow_without_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cash flow per holder counting only real transactions."""
-    return cash_flow_report(*_inputs(spark, root), include_gaps=False)
+    ledger = build_typed_ledger(*staged_inputs(spark, root, run_folder(spark, "cash-flow")))
+    return monthly_cash_flow(sign_amounts(ledger), OWNER, include_gaps=False)
 
 
 def cash_flow_combined(spark: SparkSession, root: str) -> DataFrame:
     """The monthly report over all rows treated as one holder's."""
-    return cash_flow_report(*_inputs(spark, root), keys=())
+    ledger = build_typed_ledger(*staged_inputs(spark, root, run_folder(spark, "cash-flow")), ())
+    return monthly_cash_flow(sign_amounts(ledger), ())
 
 
 def signed_cash_flow(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cash flow per holder on the second variant's signed amounts."""
-    signed = build_signed_ledger(*_inputs(spark, root))
+    signed = build_typed_signed_ledger(*staged_inputs(spark, root, run_folder(spark, "cash-flow")))
     return monthly_cash_flow(add_year_month(signed))
 
 
 def ledger_gap_days(spark: SparkSession, root: str) -> DataFrame:
     """Per holder: the ledger's span, its filler days and transaction rows."""
-    ledger = build_ledger(*_inputs(spark, root))
+    ledger = build_typed_ledger(*staged_inputs(spark, root, run_folder(spark, "gap-days")))
     return (ledger.groupBy("owner_id")
                   .agg(F.min("Date").alias("first_date"), F.max("Date").alias("last_date"),
                        F.count_if(F.col("is_gap")).alias("gap_days"),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.order import number_rows, top_rows
-from ledgerflow.plans.ledger import build_ledger
-from ledgerflow.sources import tables
+from ledgerflow.plans.ledger import build_typed_ledger, staged_inputs
+from ledgerflow.session import run_folder
 
 # Stable order within a day: type, description, amount, category.  Text
 # compares by Unicode code point (Spark compares UTF-8 bytes).
@@ -14,8 +14,7 @@ DAY_ORDER = ["Date", "Type", "Description", "Amount", "Category"]
 
 
 def _ledger(spark: SparkSession, root: str, keys=("owner_id",)) -> DataFrame:
-    return build_ledger(tables.bank_rows(spark, root), tables.card_rows(spark, root),
-                        tables.accounts(spark, root), keys)
+    return build_typed_ledger(*staged_inputs(spark, root, run_folder(spark, "listing")), keys)
 
 
 def sort_ledger(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ledgerflow.functions import (
 from ledgerflow.functions.money import money_error
 from ledgerflow.operators import clean, gaps, ledger
 from ledgerflow.schemas import BANK_MONEY, LINEAGE
-from ledgerflow.session import run_folder
+from ledgerflow.session import run_folder, stored
 from ledgerflow.sources import tables
 from ledgerflow.sources.statements import as_statement_text
 
@@ -180,8 +180,9 @@ def date_spine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_date_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Transactions densified to every day of each holder's span."""
-    return gaps.fill_date_gaps(ledger.default_category(_union(spark, root)))
+    """Transactions densified to every day of each holder's span.  They are
+    written once, as both the rows and the days are taken from them."""
+    return gaps.fill_date_gaps(ledger.default_category(stored(_union(spark, root), "transactions")))
 
 
 def fill_ledger_defaults(spark: SparkSession, root: str) -> DataFrame:
@@ -203,13 +204,7 @@ def read_statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_statements(spark: SparkSession, root: str) -> DataFrame:
-    """The bank statements of every institution stacked by column name.
-    Each bank layout's accounts form one source; rows of accounts with no
-    bank layout form a last source, so every row appears exactly once."""
-    text = read_statements(spark, root)
-    accounts = tables.accounts(spark, root).select("account_id", "layout")
-    sources = [text.join(accounts.filter(F.col("layout") == layout), "account_id", "left_semi")
-               for layout in ("positional", "tagged")]
-    banks = accounts.filter(F.col("layout").isin("positional", "tagged"))
-    sources.append(text.join(banks, "account_id", "left_anti"))
-    return ledger.union_statements(sources).select(*text.columns)
+    """The statement rows of all bank accounts and files, stacked by column
+    name.  The landed table holds every account's files, so it is one source
+    and is scanned once."""
+    return ledger.union_statements([read_statements(spark, root)])

@@ -8,11 +8,9 @@
   restart overwrites its own partitions.  The store keeps the ledger and the
   monthly report current, late lines and re-exports included.
 * ``statement_stream`` ingests bank rows into a clean, deduplicated statement
-  table and a quarantine table.  Deduplication is Structured Streaming's
-  ``dropDuplicates`` without a watermark: no row is ever dropped for being
-  late, and the state store (partitioned by key across the shuffle
-  partitions) remembers every statement row seen.  Both sinks are file sinks,
-  exactly-once through their commit logs.
+  table and a quarantine table.  A micro-batch is compared with the stored
+  rows of its own months, so no row is dropped for being late, and no stream
+  state grows with the rows seen.
 """
 
 from __future__ import annotations
@@ -22,8 +20,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.clean import BANK_MONEY, statement_rejects, type_bank_rows
-from ledgerflow.operators.ledger import fix_withdrawal_sign, with_account_rules, zero_fill_amounts
 from ledgerflow.schemas import BANK_COLUMNS, CARD_COLUMNS
 from ledgerflow.session import run_folder
 from ledgerflow.sources import tables
@@ -92,34 +88,20 @@ def cash_flow_stream(spark: SparkSession, bank_dir: str, card_dir: str, accounts
     store = LedgerStore(spark, store_root)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         store.ingest(_bank_part(batch), _card_part(batch), accounts, batch_id)
-        batch.unpersist()
 
     return (_wide(bank, "bank").unionByName(_wide(card, "card"))
             .writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def clean_statement_rows(stream: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Typed, rule-applied, deduplicated bank statement rows of a stream."""
-    typed = type_bank_rows(stream).filter("_ok").drop("_ok")
-    ruled = zero_fill_amounts(fix_withdrawal_sign(with_account_rules(typed, accounts)))
-    cols = ["owner_id", "Date", "Description", *BANK_MONEY]
-    return ruled.select(*cols).dropDuplicates(cols)
-
-
-def statement_stream(spark: SparkSession, bank_dir: str, accounts: DataFrame, out: str, checkpoint: str,
+def statement_stream(spark: SparkSession, bank_dir: str, accounts: DataFrame, store_root: str, checkpoint: str,
                      files_per_trigger: int = 1):
-    """Start the ingest of bank rows into ``out/clean`` and ``out/quarantine``.
-    Returns the two started queries."""
+    """Start the ingest of bank rows into the store's distinct statement rows
+    and its quarantine.  Returns the started query."""
     schema = spark.read.parquet(bank_dir).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger) \
                   .option("recursiveFileLookup", "true").parquet(bank_dir)
-    clean = (clean_statement_rows(stream, accounts).writeStream.format("parquet")
-             .option("path", f"{out}/clean").option("checkpointLocation", f"{checkpoint}/clean")
-             .outputMode("append").trigger(availableNow=True).start())
-    rejects = (statement_rejects(stream, "bank", BANK_MONEY).writeStream.format("parquet")
-               .option("path", f"{out}/quarantine").option("checkpointLocation", f"{checkpoint}/quarantine")
-               .outputMode("append").trigger(availableNow=True).start())
-    return clean, rejects
+    store = LedgerStore(spark, store_root)
+    return (stream.writeStream.foreachBatch(lambda rows, batch: store.ingest_statements(rows, accounts, batch))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -43,7 +43,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ledgerflow.operators.clean import normalize_bank_statement, normalize_card_statement, validate_statements
+from ledgerflow.functions.money import MONEY_TYPE
+from ledgerflow.operators.clean import normalize_bank_statement, normalize_card_statement, statement_rejects, validate_statements
 from ledgerflow.operators.gaps import fill_date_gaps_in_months
 from ledgerflow.operators.ledger import (
     add_year_month,
@@ -59,6 +60,7 @@ from ledgerflow.schemas import BANK_MONEY
 
 KEYS = ("owner_id",)
 _BANK_STATE = ["owner_id", "Date", "Description", *BANK_MONEY]
+_STATEMENT_SCHEMA = ", ".join(["owner_id bigint, Date date, Description string", *(f"{c} {MONEY_TYPE}" for c in BANK_MONEY)])
 _LEDGER = ["owner_id", "Date", "Description", "Amount", "Type", "Category", "Year", "Month", "is_gap"]
 
 
@@ -137,6 +139,10 @@ class LedgerStore:
     def report(self) -> DataFrame:
         return self._current("report")
 
+    def statements(self) -> DataFrame:
+        """The distinct bank rows taken in by ``ingest_statements``."""
+        return self.spark.read.schema(_STATEMENT_SCHEMA).parquet(self.path("bank")).select(*_BANK_STATE)
+
     # Taking in a batch -------------------------------------------------------
 
     def new_rows(self, rows: DataFrame, source: str) -> DataFrame:
@@ -169,14 +175,7 @@ class LedgerStore:
             return False
 
         self._replace(validate_statements(bank, card), "quarantine", batch)
-
-        ruled = ruled_bank_rows(normalize_bank_statement(bank), accounts)
-        fresh = dedupe_statements(ruled, KEYS)
-        self._schemas["bank"] = _by_month(fresh).schema
-        seen = self._state("bank", batch - 1, _months_of(ruled))
-        if seen is not None:
-            fresh = fresh.join(seen, _same(fresh, seen, _BANK_STATE), "left_anti")
-        self._replace(_by_month(fresh), "bank", batch, ["Year", "Month"])
+        self._add_statements(bank, accounts, batch)
 
         card_tx = conform_card_rows(normalize_card_statement(card), KEYS)
         self._replace(_by_month(card_tx), "card", batch, ["Year", "Month"])
@@ -189,6 +188,27 @@ class LedgerStore:
         self._commit(pending)
         return True
 
+    def _add_statements(self, bank: DataFrame, accounts: DataFrame, batch: int) -> None:
+        """Keep the batch's readable bank rows that no earlier batch has."""
+        ruled = ruled_bank_rows(normalize_bank_statement(bank), accounts)
+        fresh = dedupe_statements(ruled, KEYS)
+        self._schemas["bank"] = _by_month(fresh).schema
+        seen = self._state("bank", batch - 1, _months_of(ruled))
+        if seen is not None:
+            fresh = fresh.join(seen, _same(fresh, seen, _BANK_STATE), "left_anti")
+        self._replace(_by_month(fresh), "bank", batch, ["Year", "Month"])
+
+    def ingest_statements(self, bank: DataFrame, accounts: DataFrame, batch: int) -> None:
+        """Take in raw bank rows for ``statements`` and the quarantine alone,
+        without a ledger.  Taking in a batch again replaces what it left; use
+        a store of its own, as no files are recorded."""
+        bank = bank.persist()
+        try:
+            self._replace(statement_rejects(bank, "bank", BANK_MONEY), "quarantine", batch)
+            self._add_statements(bank, accounts, batch)
+        finally:
+            bank.unpersist()
+
     def _commit(self, pending: DataFrame) -> None:
         """Record the batch's files; until then the batch does not count."""
         _write_partition(pending, self.path("files"), ["batch"])

@@ -15,7 +15,8 @@ PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInArrow",
 # while they are built; their results are read back from what they wrote.
 PERSISTING = {"write_ledger", "write_statements", "statement_csv_round_trip", "sort_ledger", "ledger_head",
               "cash_flow_report", "owner_ledgers", "combined_ledger", "signed_ledger", "validate_statements",
-              "normalize_bank_statement", "normalize_card_statement"}
+              "normalize_bank_statement", "normalize_card_statement", "cash_flow_without_gaps", "cash_flow_combined",
+              "signed_cash_flow", "ledger_gap_days", "fill_date_gaps", "fill_ledger_defaults", "add_year_month"}
 
 
 def _plan_text(df):
