@@ -9,7 +9,8 @@ mention.  Card and IBAN check digits are right again; names keep their script,
 and given names their gender.
 
 Surrogates are checked over the whole corpus: one that two entities share, or
-that is itself an entity of the corpus, is drawn again.
+that is itself an entity of the corpus, is drawn again.  Where few surrogates
+have the form of an entity, each new draw is longer, so that they never run out.
 
 A null text stays null; a text without entities stays as it is.  Repeated
 texts get the same surrogates.
@@ -127,7 +128,7 @@ def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
 
 def surrogate(kind: str, normal: str, attempt: int, key: bytes) -> str:
     """The normal form of the surrogate; each attempt gives another."""
-    drawn = iter(hashlib.shake_256(b"\0".join([key, kind.encode(), normal.encode(), b"%d" % attempt])).digest(2 * len(normal) + 64))
+    drawn = iter(hashlib.shake_256(b"\0".join([key, kind.encode(), normal.encode(), b"%d" % attempt])).digest(2 * len(normal) + 64 + attempt))
 
     def pick(choices: str | tuple[str, ...]) -> str:
         return choices[next(drawn) % len(choices)]
@@ -135,15 +136,15 @@ def surrogate(kind: str, normal: str, attempt: int, key: bytes) -> str:
     small = "abcdef" if re.fullmatch("[0-9a-f]+", normal) else "abcdefghijklmnopqrstuvwxyz"
 
     def redrawn(part: str) -> str:
-        return "".join(pick("0123456789") if c.isdecimal() else pick(small) if c.islower()
-                       else pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c.isupper() else c for c in part)
+        return "".join(pick("0123456789") if c.isdecimal() else pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c.isupper()
+                       else pick(small) if c.isalnum() or kind == "secret" else c for c in part)
 
     if kind.startswith("name_"):
         syllables, ends = NAMES[script_of(normal)]
         return (pick(syllables) + pick(syllables) + pick(syllables) + pick(ends[kind[5:]])).capitalize()
     if kind == "email":
         head, _, top = normal.rpartition(".")
-        return f"{redrawn(head)}.{top}"
+        return f"{redrawn('x' * attempt + head)}.{top}"
     if kind == "access_key":
         return normal[:4] + redrawn(normal[4:])
     if kind == "ip":
@@ -155,16 +156,16 @@ def surrogate(kind: str, normal: str, attempt: int, key: bytes) -> str:
         body = redrawn(normal[4:])
         return f"{normal[:2]}{98 - _iban_rest(f'{normal[:2]}00{body}'):02d}{body}"
     if kind == "phone":  # the country and the first digit of the area stay valid
-        return normal[:-9] + redrawn(normal[-9:]) if len(normal) > 9 else normal[:1] + redrawn(normal[1:])
-    return redrawn(normal)
+        return normal[:-9] + redrawn(normal[-9:]) if len(normal) > 9 else normal[:1] + redrawn(normal[1:] + "0" * attempt)
+    return redrawn(normal + "x" * attempt if kind == "secret" else normal)
 
 
 def written_like(mention: str, kind: str, drawn: str) -> str:
     """``drawn`` with the separators, or the capitals, of ``mention``."""
     if kind in ("card", "phone", "ssn", "iban"):
         signs = iter(drawn)
-        return "".join(next(signs) if c.isalnum() else c for c in mention)
-    return drawn.upper() if mention.isupper() else drawn
+        return "".join(next(signs) if c.isalnum() else c for c in mention) + "".join(signs)
+    return drawn.upper() if mention.isupper() and kind != "secret" else drawn
 
 
 def replace_entities(text: str, drawn: dict[tuple[str, str], str]) -> str:
