@@ -141,7 +141,7 @@ def surrogate(kind: str, normal: str, attempt: int, key: bytes) -> str:
 
     if kind.startswith("name_"):
         syllables, ends = NAMES[script_of(normal)]
-        return (pick(syllables) + pick(syllables) + pick(syllables) + pick(ends[kind[5:]])).capitalize()
+        return ("".join(pick(syllables) for _ in range(3 + attempt)) + pick(ends[kind[5:]])).capitalize()
     if kind == "email":
         head, _, top = normal.rpartition(".")
         return f"{redrawn('x' * attempt + head)}.{top}"
