@@ -8,6 +8,11 @@ element that holds the main text; all its blocks are returned, headings and
 short paragraphs too, except those in parts that are no content by their tag,
 role or class names, such as menus, forms, adverts and reader comments.
 
+Forms and class names also wrap whole pages.  Such a part is content after all
+if it holds the page's main element or most of its running text, a form also if
+it holds an article; comments and notices, which can be longer than the
+article, only if no other text runs.
+
 Broken markup is read as browsers read it: unclosed paragraphs end at the next
 block, and stray end tags are ignored.  A null or empty page, or one without
 text, gives an empty string.
@@ -41,6 +46,15 @@ NO_CONTENT_NAMES = frozenset("""ad ads advert advertisement advertising adverts
     consent cookie cookies disqus footer menu modal nav navbar navigation newsletter notice pager pagination popup promo
     related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets""".split())
 
+#: Those of them whose parts hold running text of their own.
+TALK_NAMES = frozenset("comment comments consent cookie cookies disqus notice replies respond".split())
+
+#: Elements that hold the content whatever their class names are.
+PAGE_PARTS = frozenset("html body main article".split())
+
+#: Shorter texts without punctuation may be labels of a form or menu.
+LABEL_LENGTH = 40
+
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -54,17 +68,19 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟،]")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "content", "article")
+    __slots__ = ("tag", "parent", "path", "content", "wrappers", "talk", "article")
 
-    def __init__(self, tag: str, parent: _Element | None, content: bool):
-        self.tag, self.parent, self.content = tag, parent, content
+    def __init__(self, tag: str, parent: _Element | None, content: bool, doubtful: bool = False, talk: bool = False):
+        self.tag, self.parent, self.content, self.talk = tag, parent, content, talk
+        #: The elements around this one, itself included, that are no content unless they wrap the page.
+        self.wrappers: tuple[_Element, ...] = (parent.wrappers if parent else ()) + ((self,) if doubtful else ())
         self.path = f"{parent.path}/{tag}" if parent else tag
         #: The innermost article or main element around this one, itself included.
         self.article = self if tag in ("article", "main") else parent.article if parent else None
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(element, text)`` for each block of content.  Inline elements don't count as elements of a path."""
+    """Collects ``(element, text)`` for each block that is or may be content.  Inline elements don't count as elements of a path."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -85,10 +101,12 @@ class _Blocks(HTMLParser):
             return
         inside, names = self.open[-1], dict(attrs)
         words = _NAME.findall(f"{names.get('class') or ''} {names.get('id') or ''}".lower())
-        content = inside.content and not (
-            tag in NO_CONTENT or names.get("role") in NO_CONTENT_ROLES or not NO_CONTENT_NAMES.isdisjoint(words)
-            or "hidden" in names or inside.article is None and (tag == "header" or "header" in words))
-        if tag not in BLOCKS and content == inside.content:
+        content = inside.content and not (tag in NO_CONTENT and tag != "form" or "hidden" in names
+                                          or inside.article is None and tag == "header")
+        doubtful = tag == "form" or tag not in PAGE_PARTS and (
+            names.get("role") in NO_CONTENT_ROLES or not NO_CONTENT_NAMES.isdisjoint(words)
+            or inside.article is None and "header" in words)
+        if tag not in BLOCKS and content == inside.content and not doubtful:
             return
         if tag in BLOCKS:
             self.end_block()
@@ -96,7 +114,7 @@ class _Blocks(HTMLParser):
             if tag in ENDED_BY:
                 self.close_elements(*ENDED_BY[tag])
         if tag != "hr":
-            self.open.append(_Element(tag, self.open[-1], content and self.open[-1].content))
+            self.open.append(_Element(tag, self.open[-1], content and self.open[-1].content, doubtful, not TALK_NAMES.isdisjoint(words)))
 
     def close_elements(self, tags: set[str], holders: set[str]) -> None:
         """Ends the innermost open element of ``tags`` with all in it, unless one of ``holders`` lies between."""
@@ -135,6 +153,31 @@ def path_scores(blocks: list[tuple[_Element, str]]) -> list[float]:
     return [math.sqrt(length * (1 + marks)) for length, marks in zip(smoothed(1), smoothed(2))]
 
 
+def content_blocks(blocks: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
+    """``blocks`` without those in parts that are no content and don't wrap the page."""
+    if not any(element.wrappers for element, _ in blocks):
+        return blocks
+    scores = path_scores(blocks)
+    threshold = max(scores) / 2
+    running = [(element, len(text)) for (element, text), score in zip(blocks, scores)
+               if score >= threshold and (not element.wrappers or len(text) >= LABEL_LENGTH or _PUNCTUATION.search(text))]
+    mains = {wrapper for element, _ in blocks if element.article for wrapper in element.article.wrappers
+             if element.article.tag == "main" or wrapper.tag == "form"}
+    page: set[_Element] = set()
+    while True:
+        kept, held = 0, {}
+        for element, length in running:
+            outer = next((wrapper for wrapper in element.wrappers if wrapper not in page), None)
+            if outer is None:
+                kept += length
+            else:
+                held[outer] = held.get(outer, 0) + length
+        wrapping = [wrapper for wrapper, length in held.items() if wrapper in mains or length > kept and (not wrapper.talk or not kept)]
+        if not wrapping:
+            return [(element, text) for element, text in blocks if page.issuperset(element.wrappers)]
+        page.add(max(wrapping, key=lambda wrapper: (wrapper in mains, not wrapper.talk, held[wrapper])))
+
+
 def _ancestors(element: _Element) -> list[_Element]:
     found = []
     while element is not None:
@@ -149,7 +192,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    blocks = content_blocks(parser.blocks)
     if not blocks:
         return ""
     scores = path_scores(blocks)
