@@ -16,15 +16,19 @@ from ledgerflow.session import ship_package, stored
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality rules reject."""
-    kept = queries.judged_documents(spark, docs, sf_dir).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = docs.select("doc_id", "lang", "text", F.struct(*docs.columns).alias("document"))
+    return queries.judged_documents(spark, rows, sf_dir).where("kept").select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates: a similarity of 0.8 or more over five-word shingles."""
+    """Keeps one document of each group of near duplicates: a similarity of 0.8 or more over five-word shingles.
+
+    Rows are told apart by a number of their own, as ids may be missing or repeated.  The least id of a group stays."""
     ship_package(spark)
-    heads = similar_sets.link_similar(docs, width=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(heads, "doc_id", "left_semi")
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    linked = similar_sets.link_similar(rows, width=5, percent=80, key="_row").join(rows.select("_row", "doc_id"), "_row")
+    heads = linked.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("head"))
+    return rows.join(heads.select("head._row"), "_row", "left_semi").select(docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

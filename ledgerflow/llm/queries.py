@@ -61,15 +61,15 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judged_documents(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Measures and verdict of every document, with cutoffs for each language chosen on the labelled ones."""
-    measured = stored(quality.measure(documents.select("doc_id", "lang", "text")), "document_measures")
+    """``documents`` without the text, with measures and verdict of each row, and with cutoffs for each language chosen on the labelled ones."""
+    measured = stored(quality.measure(documents), "document_measures")
     labels = read(spark, root, "labels").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     return quality.judge(measured, quality.choose_cutoffs(measured.join(labels, "doc_id"), "lang", "good"), "lang")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the counts behind the quality rules, whether the base rules fail, and whether it is kept."""
-    return judged_documents(spark, read(spark, root, "documents"), root).select(
+    return judged_documents(spark, read(spark, root, "documents").select("doc_id", "lang", "text"), root).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
