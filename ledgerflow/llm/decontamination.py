@@ -13,7 +13,7 @@ share windows, are each reported.
 from __future__ import annotations
 
 import re
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import pieces
+from ledgerflow.session import stored
 
 #: Text bytes of benchmark items in one automaton.  A larger benchmark is dealt to several, each reading the documents.
 AUTOMATON_BYTES = 4 << 20
@@ -93,23 +94,23 @@ def _scan(text: Column, items: tuple[tuple[str, str], ...], window: int) -> Colu
     return found(text)
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10, key: str = "doc_id",
+def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
                   text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """``documents`` with ``n_words`` and ``passages``: for each benchmark item
     that occurs, its id as a string, the range of words, and the range of
     characters in the original text (ends are exclusive)."""
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.coalesce(item_text, F.lit("")).alias("text"))
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // AUTOMATON_BYTES
-    scans = []
+    rows, passages = documents, F.array().cast("array<struct<item:string,first_word:int,end_word:int,start:int,end:int>>")
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).distinct().collect()
+        # All texts of an item are in one part, where its passages are joined.
+        own = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).distinct().collect()
         found = _scan(F.col(text), tuple(sorted((row.item or "", row.text) for row in own)), window)
-        scans.append(documents.withColumn("_found", found))
-    if parts == 1:
-        return scans[0].select(*documents.columns, "_found.n_words", "_found.passages")
-    merged = reduce(DataFrame.union, [scan.select(key, "_found.*") for scan in scans]).groupBy(key).agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("passages")).alias("passages"))
-    return documents.join(merged, key)
+        if part:  # written in between, so that a worker holds one automaton at a time
+            rows, passages = stored(rows, "passages"), F.col("passages")
+        rows = rows.withColumn("_found", found).select(
+            *documents.columns, "_found.n_words", F.array_sort(F.concat(passages, "_found.passages")).alias("passages"))
+    return rows
 
 
 def covered_words(passages: Column) -> Column:
