@@ -11,7 +11,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_bpe, decontamination, page_text, privacy, quality, sharding, similar_sets, word_pieces
+from ledgerflow.llm import (
+    byte_bpe,
+    decontamination,
+    fingerprints,
+    page_text,
+    privacy,
+    quality,
+    sharding,
+    similar_sets,
+    vector_codes,
+    word_pieces,
+)
 from ledgerflow.session import ship_package, stored
 from ledgerflow.sources.tables import table_path
 
@@ -107,3 +118,22 @@ def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's component among those linked by a Jaccard similarity of 4-word shingles of 0.85 or more."""
     return similar_sets.link_similar(read(spark, root, "documents"), width=4, percent=85)
+
+
+def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash of 4-word shingles and its component among fingerprints that differ in at most 4 bits."""
+    linked = fingerprints.link_fingerprints(read(spark, root, "documents"), width=4, radius=4)
+    return linked.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def vector_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's code of 8 parts, its error and that of its label, and a digest of the codebooks."""
+    vectors = vector_codes.integer_vectors(read(spark, root, "embeddings"), "embedding", "steps")
+    vectors = stored(vectors.select("vec_id", "label", "steps"), "integer_vectors")
+    books = vector_codes.train_codebooks(vectors, "vec_id", "steps", parts=8, entries=16, rounds=6)
+    coded = stored(vectors.select("vec_id", "label", vector_codes.encode(F.col("steps"), books).alias("_coded")), "vector_codes")
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("_coded.error").alias("label_error"))
+    digits = F.transform("_coded.code", lambda index: F.lower(F.lpad(F.hex(index), 2, "0")))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), F.col("_coded.error").alias("error"), "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"))
