@@ -138,7 +138,15 @@ class _TreeBuilder(HTMLParser):
             self.cur = n.parent
 
     def handle_data(self, data):
-        self.cur.children.append(data)
+        """The parser hands over a text in parts, as at a lone ``<``; it stays one text node."""
+        children = self.cur.children
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
+
+    def handle_comment(self, data):
+        self.cur.children.append(Node("#comment", {}, self.cur))
 
 
 def parse_html(html: str) -> Node:

@@ -15,6 +15,7 @@ and nothing else; transactions themselves are never shuffled on the date.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,18 +136,19 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataF
 # Jobs over the landed tables -------------------------------------------------
 
 
-def stage_statements(bank_raw: DataFrame, card_raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+def stage_statements(bank_raw: DataFrame, card_raw: DataFrame, out: str,
+                     rejected: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse every raw row once.  The typed rows are written under ``out``,
-    the failing cells of those left out to ``out``/quarantine; returns the
-    readable bank and card rows."""
+    the failing cells of those left out to ``out``/quarantine, together with
+    what was ``rejected`` before; returns the readable bank and card rows."""
     typed = {"bank": type_with_rejects(bank_raw, BANK_MONEY, ["Description"]),
              "card": type_with_rejects(card_raw, ["Amount"], ["Category", "Merchant"])}
     staged = {}
     for source, rows in typed.items():
         rows.write.mode("overwrite").parquet(f"{out}/typed_{source}")
         staged[source] = rows.sparkSession.read.schema(rows.schema).parquet(f"{out}/typed_{source}")
-    rejects = [listed_rejects(rows, source) for source, rows in staged.items()]
-    rejects[0].unionByName(rejects[1]).write.mode("overwrite").parquet(f"{out}/quarantine")
+    rejects = [listed_rejects(rows, source) for source, rows in staged.items()] + [rejected] * (rejected is not None)
+    reduce(DataFrame.unionByName, rejects).write.mode("overwrite").parquet(f"{out}/quarantine")
     bank, card = (rows.filter("_ok").drop("_ok", "_rejects") for rows in staged.values())
     return bank, card
 
@@ -158,15 +160,23 @@ def staged_inputs(spark: SparkSession, root: str, out: str) -> tuple[DataFrame,
     return *stage_statements(bank, card, out), accounts
 
 
+LEDGER_TABLE = ["Date", "Description", "Amount", "Type", "Category", "Year", "Month", "is_gap"]
+
+
+def written_ledger(bank: DataFrame, card: DataFrame, accounts: DataFrame, out: str, keys: Sequence[str] = OWNER) -> DataFrame:
+    """Build the ledger of typed rows, write it partitioned by Year and Month
+    in place of the table ``ledger`` in ``out``, and return it as written."""
+    write_ledger(build_typed_ledger(bank, card, accounts, keys), f"{out}/ledger", whole=True)
+    return bank.sparkSession.read.parquet(f"{out}/ledger").select(*keys, *LEDGER_TABLE)
+
+
 def owner_ledgers_job(spark: SparkSession, root: str, keys: Sequence[str] = OWNER, out: str | None = None) -> DataFrame:
     """Build every holder's ledger, quarantine the rows left out, write the
     ledger partitioned by Year and Month, and return the written ledger.  The
     tables ``ledger`` and ``quarantine`` are in the folder ``out``, or in a
     new one of the shared folder."""
     out = out or run_folder(spark, "ledger")
-    write_ledger(build_typed_ledger(*staged_inputs(spark, root, out), keys), f"{out}/ledger")
-    cols = [*keys, "Date", "Description", "Amount", "Type", "Category", "Year", "Month", "is_gap"]
-    return spark.read.parquet(f"{out}/ledger").select(*cols)
+    return written_ledger(*staged_inputs(spark, root, out), out, keys)
 
 
 def owner_ledgers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import key_all, parse_statement_date
 from ledgerflow.operators import extract
-from ledgerflow.plans.ledger import build_typed_ledger, stage_statements
+from ledgerflow.plans.ledger import stage_statements, written_ledger
 from ledgerflow.plans.profiles import period_label
 from ledgerflow.session import run_folder
 from ledgerflow.sources import tables
-from ledgerflow.sources.ledger_io import write_ledger
 from ledgerflow.sources.statements import CSV_WRITE
 
 _PAGE_META = ["page_id", "capture_id", "owner_id", "account_id", "account", "layout", "page_no", "html"]
@@ -181,6 +180,4 @@ def ledger_from_pages(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or run_folder(spark, "ledger-from-pages")
     bank, card = page_statements(spark, root, out)
     typed = stage_statements(bank, card, out)
-    write_ledger(build_typed_ledger(*typed, tables.accounts(spark, root)), f"{out}/ledger")
-    return spark.read.parquet(f"{out}/ledger").select(
-        "owner_id", "Date", "Description", "Amount", "Type", "Category", "Year", "Month", "is_gap")
+    return written_ledger(*typed, tables.accounts(spark, root), out)

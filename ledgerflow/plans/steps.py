@@ -4,6 +4,7 @@ operator (or a short chain) so that it can be checked on its own."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,23 +68,24 @@ def clean_descriptions(spark: SparkSession, root: str) -> DataFrame:
     return _bank(spark, root).select("file_id", "line_no", clean_description("Description").alias("Description"))
 
 
-def _quarantined(spark: SparkSession, root: str, job: str) -> None:
-    out = run_folder(spark, job)
-    clean.validate_statements(_bank(spark, root), _card(spark, root)).write.mode("overwrite").parquet(
-        f"{out}/quarantine")
+def _typed_and_quarantined(rows: DataFrame, source: str, money: Sequence[str], text: Sequence[str]) -> DataFrame:
+    """The readable rows, typed; those left out are written to the quarantine.  Each row is parsed once."""
+    out = run_folder(rows.sparkSession, f"{source}-statement")
+    typed = stored(clean.type_with_rejects(rows, money, text), f"typed-{source}")
+    clean.listed_rejects(typed, source).write.parquet(f"{out}/quarantine")
+    return typed.filter("_ok")
 
 
 def normalize_bank_statement(spark: SparkSession, root: str) -> DataFrame:
     """Typed bank rows; the rows left out are written to the quarantine."""
-    _quarantined(spark, root, "bank-statement")
-    return clean.normalize_bank_statement(_bank(spark, root)).select(*LINEAGE, "Date", "Description", *BANK_MONEY)
+    typed = _typed_and_quarantined(_bank(spark, root), "bank", BANK_MONEY, ["Description"])
+    return typed.select(*LINEAGE, "Date", "Description", *BANK_MONEY)
 
 
 def normalize_card_statement(spark: SparkSession, root: str) -> DataFrame:
     """Typed card rows; the rows left out are written to the quarantine."""
-    _quarantined(spark, root, "card-statement")
-    return clean.normalize_card_statement(_card(spark, root)).select(
-        *LINEAGE, "Date", "Category", "Merchant", "Amount")
+    typed = _typed_and_quarantined(_card(spark, root), "card", ["Amount"], ["Category", "Merchant"])
+    return typed.select(*LINEAGE, "Date", "Category", "Merchant", "Amount")
 
 
 def validate_statements(spark: SparkSession, root: str) -> DataFrame:

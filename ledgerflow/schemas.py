@@ -72,4 +72,8 @@ LANDED_SCHEMAS = {
     "summary_pages": "page_id bigint, owner_id bigint, layout string, saved_at timestamp_ntz, html string",
     "ledger_exports": ("owner_id bigint, Date string, Description string, Amount string, Type string, "
                        "Category string, Year int, Month int"),
+    "linked_bank_rows": f"{_LINEAGE_DDL}, Date string, Description string, Withdrawals string, Deposits string, Balance string",
+    "linked_card_rows": f"{_LINEAGE_DDL}, Date string, Category string, Merchant string, Amount string",
+    "statement_files": "file_id bigint, account_id bigint, owner_id bigint, kind string, exported_at timestamp_ntz, content string",
+    "budgets": "budget_id bigint, owner_id bigint, Category string, effective_from date, monthly_amount string",
 }

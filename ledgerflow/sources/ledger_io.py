@@ -2,7 +2,8 @@
 
 A ledger is written as a table partitioned by Year and Month.  Rewrites use
 dynamic partition overwrite, set on the write itself, so a rewrite replaces
-only the months present in the new data.  Before writing, rows are range
+only the months present in the new data; a build from all statements replaces
+the whole table.  Before writing, rows are range
 partitioned on (Year, Month, holder, Date): Spark samples the key
 distribution, so writer tasks get balanced shares however skewed holders or
 months are, and each task covers a contiguous run of one or two months, so
@@ -23,12 +24,12 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
 
 
 def write_ledger(df: DataFrame, path: str, fmt: str = "parquet",
-                 partition_by: tuple[str, ...] = ("Year", "Month")) -> None:
+                 partition_by: tuple[str, ...] = ("Year", "Month"), whole: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_by``; only partitions present in
-    ``df`` are replaced."""
+    ``df`` are replaced, or with ``whole`` the whole table."""
     order = [*partition_by, *[c for c in ("owner_id", "Date") if c in df.columns]]
     spread = df.repartitionByRange(*[F.col(c) for c in order])
-    writer = (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = (spread.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
               .partitionBy(*partition_by))
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)

@@ -4,20 +4,20 @@ folder per account key.
 CSV options are fixed here for both directions: a doubled quote escapes a
 quote inside a quoted field, quoted fields may hold newlines, and surrounding
 white space is kept.  Spark's defaults would corrupt all three.  An empty
-field reads as null.  ``multiLine`` files cannot be split inside a file, which
-suits many statement-sized files; ``split_files=True`` drops it for large
-single-line exports so that Spark can split them.
+field reads as null.  Files that people exported differ in their columns, so
+they are read by header name from their whole text (``functions.csv_text``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerflow.functions import key_all
-from ledgerflow.schemas import BANK_COLUMNS, BANK_EXPORT_SCHEMA, CARD_COLUMNS, CARD_EXPORT_SCHEMA, all_text
-from ledgerflow.session import stored
+from ledgerflow.functions.csv_text import field, header_names, records
+from ledgerflow.schemas import BANK_COLUMNS, BANK_EXPORT_SCHEMA, CARD_COLUMNS, CARD_EXPORT_SCHEMA
 
 CSV_READ = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "mode": "PERMISSIVE",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -29,37 +29,36 @@ def statement_columns(kind: str) -> list[str]:
     return BANK_COLUMNS if kind == "bank" else CARD_COLUMNS
 
 
-def header_names(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The column names that each CSV file prints in its first line:
-    ``source_file, names``.  Blank lines before it are skipped."""
-    lines = spark.read.text(paths).select(
-        "value", F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_at"))
-    first = (lines.filter((F.col("_start") == 0) & (F.trim("value") != ""))
-                  .groupBy("source_file").agg(F.min_by("value", "_at").alias("_header")))
-    names = F.split(F.regexp_replace("_header", '["\ufeff\r]', ""), ",")
-    return first.select("source_file", F.transform(names, lambda name: F.trim(name)).alias("names"))
+def absent_columns(content: Column, kind: Column) -> Column:
+    """The statement columns of the file's kind (banking or credit) that its header lacks."""
+    expected = F.when(kind == "banking", F.array(*map(F.lit, BANK_COLUMNS))).when(kind == "credit", F.array(*map(F.lit, CARD_COLUMNS)))
+    return F.array_except(expected, header_names(content))
+
+
+def file_records(files: DataFrame, columns: Sequence[str], content: str = "content") -> DataFrame:
+    """One row per record of each CSV file in ``content``: the other columns
+    of ``files``, the record's ``line_no`` below the header, and its text under
+    each of ``columns``, wherever the file has it.  Files without a Date column
+    give no rows."""
+    keep = [name for name in files.columns if name != content]
+    dated = files.withColumn("_names", header_names(F.col(content))).where(F.array_contains("_names", "Date"))
+    lines = dated.select(*keep, "_names", F.posexplode(records(F.col(content))).alias("line_no", "_record")).where("line_no > 0")
+    return lines.select(*keep, "line_no", *(field(F.col("_record"), F.col("_names"), name).alias(name) for name in columns))
 
 
-def read_statement_csv(spark: SparkSession, paths: str | list[str], kind: str = "bank",
-                       split_files: bool = False) -> DataFrame:
+def read_statement_csv(spark: SparkSession, paths: str | list[str], kind: str = "bank") -> DataFrame:
     """Statement CSV files with a header row, every column as text, plus the
-    file each row came from (``source_file``).  Columns are found by the names
-    in each file's own header, so files with other orders can be read in one
-    call; a column that a file lacks is null, and others are left out."""
-    opts = dict(CSV_READ)
-    if split_files:
-        opts["multiLine"] = "false"
-    headers = stored(header_names(spark, paths), "statement_headers")  # Spark then knows how small it is
-    width = headers.agg(F.max(F.size("names"))).first()[0] or 0
-    cells = [f"_{k}" for k in range(width)]
-    keys = "kind string, account_key string"  # else a key such as 007 would be read as a number
-    rows = (spark.read.schema(T.StructType([*all_text(cells).fields, *T.StructType.fromDDL(keys).fields]))
-                 .options(**opts).csv(paths).withColumn("source_file", F.col("_metadata.file_path")))
-    printed = F.array(*cells) if cells else F.array().cast("array<string>")
-    named = [F.get(printed, (F.array_position("names", name) - 1).cast("int")).alias(name)
-             for name in statement_columns(kind)]
-    return rows.join(headers, "source_file", "left").select(*named, "kind", "account_key", "source_file")
+    file each row came from (``source_file``) and, for files in folders written
+    by ``write_statement_csv``, the account's ``kind`` and ``account_key``.
+    Columns are found by the names in each file's own header, so files with
+    other orders can be read in one call; a column that a file lacks is null,
+    and others are left out.  A file is read as one text."""
+    path = F.col("_metadata.file_path")
+    files = spark.read.text(paths, wholetext=True).select(F.col("value").alias("content"), path.alias("source_file"))
+    folder = {name: F.nullif(F.url_decode(F.regexp_extract(F.col("source_file"), f"/{name}=([^/]*)/", 1)), F.lit(""))
+              for name in ("kind", "account_key")}
+    columns = statement_columns(kind)
+    return file_records(files, columns).select(*columns, *(value.alias(name) for name, value in folder.items()), "source_file")
 
 
 def as_statement_text(df: DataFrame, kind: str = "bank") -> DataFrame:

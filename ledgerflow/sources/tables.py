@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.schemas import LANDED_SCHEMAS
 
-TABLES = ("accounts", "bank_rows", "card_rows", "statement_pages", "summary_pages", "ledger_exports")
-
-
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -46,3 +43,20 @@ def summary_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_exports(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ledger_exports")
+
+
+def linked_bank_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Bank lines of holders whose cards are in ``linked_card_rows``."""
+    return read_table(spark, root, "linked_bank_rows")
+
+
+def linked_card_rows(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "linked_card_rows")
+
+
+def statement_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "statement_files")
+
+
+def budgets(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "budgets")

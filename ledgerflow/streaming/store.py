@@ -106,7 +106,8 @@ class LedgerStore:
     def committed_files(self) -> DataFrame | None:
         if not _exists(self.spark, self.path("files")):
             return None
-        return self.spark.read.parquet(self.path("files"))
+        # The first run may have stopped while it wrote this table: then the folder holds no file to take columns from.
+        return self.spark.read.schema("source string, file_id bigint, batch int").parquet(self.path("files"))
 
     def next_batch(self) -> int:
         files = self.committed_files()

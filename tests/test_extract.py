@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerflow.operators import extract
+from ledgerflow.operators import extract, html
 
 POSITIONAL_PAGE_1 = """<html><body>
 <table class="td-table"><tr><td>Balance summary</td><td>&nbsp;</td><td>a</td><td>b</td><td>c</td></tr></table>
@@ -150,3 +150,10 @@ def test_layouts_on_landed_pages_are_consistent(spark, sf_small, layout):
     kept = {r.page_id: r.rows_kept for r in extract.row_counts(parsed).collect()}
     rows = extract.LAYOUT_ROWS[layout](parsed).groupBy("page_id").count().collect()
     assert {r.page_id: r["count"] for r in rows} == {p: n for p, n in kept.items() if n}
+
+
+@pytest.mark.parametrize("cell, text", [("A < B", "A < B"), ("PAY </i>CO", "PAY CO"), ("TOM &amp; CO", "TOM & CO"), ("a <b> b </b> c", "abc"),
+                                        ("a <!-- note --> b", "ab")])
+def test_text_nodes_stay_whole(cell, text):
+    """A lone '<' or a stray end tag doesn't divide a text; elements and comments do."""
+    assert html.joined_text(html.parse_html(f"<td>{cell}</td>")) == text

@@ -58,6 +58,16 @@ def test_statement_columns_are_found_by_header_name(spark, tmp_path):
     assert [tuple(r)[:5] for r in rows] == [("a", "b", "1", "2", "3"), ("a", "b", "1", "2", "3"), ("a", "b", "1", "2", None)]
 
 
+def test_header_names_count_exactly_and_may_be_quoted(spark, tmp_path):
+    # Made-up exports: names with commas, line breaks, other case and outer spaces, a name twice, and files without lines or Date.
+    (tmp_path / "a.csv").write_text('\r\n"Note, long","Da""te", Date,date,"Two\nlines",Date,Description,Date,Balance\r\n'
+                                    'x,y,z,w,v,"Jul 2, 2024","say ""hi"", ""you""\r\nthere",no,""\r\n\r\nshort\r\n', encoding="utf-8", newline="")
+    (tmp_path / "b.csv").write_text("Date,Description\n", encoding="utf-8")
+    (tmp_path / "c.csv").write_text("date,Description\nJul 2,x\n", encoding="utf-8")
+    rows = read_statement_csv(spark, str(tmp_path)).collect()
+    assert [(r.Date, r.Description, r.Balance) for r in rows] == [("Jul 2, 2024", 'say "hi", "you"\r\nthere', None), (None, None, None)]
+
+
 def test_statement_folders_have_one_file_each_and_keep_text_keys(spark, tmp_path):
     rows = spark.range(400).selectExpr("cast(id as string) AS Date", "'banking' AS kind", "concat('00', id % 4) AS account_key")
     root = tmp_path / "statements"

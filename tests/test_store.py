@@ -3,6 +3,7 @@ no new files changes nothing, and a run stopped before its commit is redone
 without double counting."""
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -88,3 +89,21 @@ def test_first_batch_of_cards_only(spark, inputs, tmp_path):
     store = LedgerStore(spark, str(tmp_path / "store"))
     assert refresh_ledger(store, bank.limit(0), card, accounts)
     assert _bag(store.ledger()) == _bag(build_ledger(bank.limit(0), card, accounts).select(*store.ledger().columns))
+
+
+class StopsInsideCommit(LedgerStore):
+    """A store that stops while Spark writes the record of a batch's files: only the staging folder is there."""
+
+    def _commit(self, pending):
+        os.makedirs(f"{self.path('files')}/_temporary/0/_temporary")
+        raise _Stopped()
+
+
+def test_first_run_stopped_inside_its_commit(spark, inputs, tmp_path):
+    bank, card, accounts = inputs
+    root = str(tmp_path / "store")
+    with pytest.raises(_Stopped):
+        refresh_ledger(StopsInsideCommit(spark, root), bank, card, accounts, CUT)
+    assert refresh_ledger(LedgerStore(spark, root), bank, card, accounts)
+    ledger = LedgerStore(spark, root).ledger()
+    assert _bag(ledger) == _bag(build_ledger(bank, card, accounts).select(*ledger.columns))
