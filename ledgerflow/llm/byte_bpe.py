@@ -12,6 +12,7 @@ vocabulary cannot be decoded and raise ``KeyError``.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -141,7 +142,7 @@ class WordEncoder:
                     node = node >> 1
                     above[row, node] = np.minimum(below[row, 2 * node], below[row, 2 * node + 1])
         live = parts[:, :width] >= 0
-        packed, ends = parts[:, :width][live].astype(np.int32).tobytes(), 4 * np.cumsum(live.sum(axis=1))
+        packed, ends = parts[:, :width][live].astype("<i4").tobytes(), 4 * np.cumsum(live.sum(axis=1))
         return [packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
     def _learn(self, words: set[str]) -> None:
@@ -149,7 +150,7 @@ class WordEncoder:
         for word in words:
             raw = word.encode()
             if raw in self.ranks or len(raw) > SHORT_BYTES:
-                self.memo[word] = np.array(merge_word(raw, self.ranks), dtype=np.int32).tobytes()
+                self.memo[word] = np.array(merge_word(raw, self.ranks), dtype="<i4").tobytes()
             else:
                 by_width.setdefault(1 << (len(raw) - 1).bit_length(), []).append((word, raw))
         for width, group in by_width.items():
@@ -177,17 +178,27 @@ def tokens_by_id(vocabulary: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(vocabulary).items()}
 
 
+def packed_ids(texts: pa.Array, vocabulary: bytes) -> Iterator[bytes]:
+    """The token ids of each text, packed as little-endian 32-bit integers."""
+    encoder = word_encoder(vocabulary)
+    for _, piece in pieces(texts):
+        yield from encoder.encode(["" if text is None else text for text in piece.to_pylist()])
+    encoder.memo.clear()  # a worker that waits for its next task keeps its memory
+
+
+def joined_tokens(ids: Iterable[int], vocabulary: bytes) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(tokens_by_id(vocabulary).__getitem__, ids))
+
+
 def encode(text: Column, vocabulary: bytes) -> Column:
     """The token ids of ``text`` as an array; ``vocabulary`` is the content of a rank file."""
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        encoder, packed = word_encoder(vocabulary), []
-        for _, piece in pieces(texts):
-            packed += encoder.encode(["" if text is None else text for text in piece.to_pylist()])
-        encoder.memo.clear()  # a worker that waits for its next task keeps its memory
+        packed = list(packed_ids(texts, vocabulary))
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+                                        pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
 
     # Spark copies a deterministic function into every expression that uses the ids, and would encode for each.
     return token_ids.asNondeterministic()(text)
@@ -197,8 +208,6 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
     """The bytes that the token ids stand for; null ids give null."""
     @F.arrow_udf("binary")
     def token_bytes(rows: pa.Array) -> pa.Array:
-        tokens = tokens_by_id(vocabulary)
-        return pa.array([b"".join(map(tokens.__getitem__, row.values.to_pylist())) if row.is_valid else None for row in rows],
-                        pa.binary())
+        return pa.array([joined_tokens(row.values.to_pylist(), vocabulary) if row.is_valid else None for row in rows], pa.binary())
 
     return token_bytes(ids)

@@ -13,7 +13,7 @@ share windows, are each reported.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import ahocorasick
 import numpy as np
@@ -31,7 +31,8 @@ AUTOMATON_BYTES = 4 << 20
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if chr(b).isdigit() and b < 128 or 97 <= b <= 122 or b > 127 else 32
                     for b in range(256))
 
-_FOUND = "struct<n_words:bigint,passages:array<struct<item:string,first_word:int,end_word:int,start:int,end:int>>>"
+_PASSAGES = "array<struct<item:string,first_word:int,end_word:int,start:int,end:int>>"
+_FOUND = f"struct<n_words:bigint,passages:{_PASSAGES}>"
 _PASSAGE = pa.struct([("item", pa.string()), ("first_word", pa.int32()), ("end_word", pa.int32()),
                       ("start", pa.int32()), ("end", pa.int32())])
 
@@ -68,14 +69,13 @@ def passages_in(text: str | None, automaton: ahocorasick.Automaton) -> dict:
     if not found:
         return {"n_words": len(words), "passages": []}
     ends = np.cumsum([len(word) + 1 for word in words])
-    runs: dict[str, list[list[int]]] = {}
+    runs: dict[str, list[tuple[int, int]]] = {}
     for (_, (length, items)), last in zip(found, np.searchsorted(ends, [end for end, _ in found]).tolist()):
         for item in items:
-            own = runs.setdefault(item, [])
-            if own and last + 1 - length <= own[-1][1]:
-                own[-1][1] = last + 1
-            else:
-                own.append([last + 1 - length, last + 1])
+            own, first = runs.setdefault(item, []), last + 1 - length
+            while own and first <= own[-1][1]:  # an item with texts of other lengths may have several runs in this one
+                first = min(first, own.pop()[0])
+            own.append((first, last + 1))
     raw = text.encode()
     spans = [match.span() for match in re.finditer(rb"[^ ]+", raw.translate(_WORD_BYTES))]
     characters = np.cumsum([0, *((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)])
@@ -98,19 +98,29 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
                   text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """``documents`` with ``n_words`` and ``passages``: for each benchmark item
     that occurs, its id as a string, the range of words, and the range of
-    characters in the original text (ends are exclusive)."""
+    characters in the original text (ends are exclusive).  Input columns of
+    these names are replaced.
+
+    A benchmark too large for one automaton is dealt to several.  Each reads
+    the texts and passes on only what it found, with a digest of the text."""
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.coalesce(item_text, F.lit("")).alias("text"))
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // AUTOMATON_BYTES
-    rows, passages = documents, F.array().cast("array<struct<item:string,first_word:int,end_word:int,start:int,end:int>>")
-    for part in range(parts):
+
+    def scanned(rows: DataFrame, part: int) -> DataFrame:
         # All texts of an item are in one part, where its passages are joined.
         own = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).distinct().collect()
-        found = _scan(F.col(text), tuple(sorted((row.item or "", row.text) for row in own)), window)
-        if part:  # written in between, so that a worker holds one automaton at a time
-            rows, passages = stored(rows, "passages"), F.col("passages")
-        rows = rows.withColumn("_found", found).select(
-            *documents.columns, "_found.n_words", F.array_sort(F.concat(passages, "_found.passages")).alias("passages"))
-    return rows
+        return rows.withColumn("_found", _scan(F.col(text), tuple(sorted((row.item or "", row.text) for row in own)), window))
+
+    kept = [name for name in documents.columns if name not in ("n_words", "passages")]
+    found = scanned(documents, 0).select(*kept, "_found.*")
+    if parts == 1:
+        return found
+    digest = F.sha2(F.col(text), 256).alias("_digest")
+    others = [stored(scanned(documents.select(text, digest), part).where(F.size("_found.passages") > 0).select("_digest", "_found.passages"), "passages")
+              for part in range(1, parts)]
+    more = reduce(DataFrame.union, others).distinct().groupBy("_digest").agg(F.flatten(F.collect_list("passages")).alias("_more"))
+    joined = found.withColumn("_digest", digest).join(more, "_digest", "left")
+    return joined.select(*kept, "n_words", F.array_sort(F.concat("passages", F.coalesce("_more", F.array().cast(_PASSAGES)))).alias("passages"))
 
 
 def covered_words(passages: Column) -> Column:

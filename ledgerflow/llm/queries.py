@@ -6,9 +6,8 @@ import hashlib
 import os
 import secrets
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
@@ -42,22 +41,22 @@ def vocabulary(name: str) -> bytes:
         return file.read()
 
 
-def packed_sha256(ids: Column) -> Column:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers, in hex."""
-    @F.arrow_udf("string")
-    def digest(rows: pa.Array) -> pa.Array:
-        values, ends = rows.values.to_numpy(zero_copy_only=False).astype("<u4"), rows.offsets.to_numpy()
-        return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
-
-    return digest(ids)
-
-
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: its number of byte-level BPE tokens and digests of the ids and of the bytes decoded from them."""
+    """Per document: its number of byte-level BPE tokens and digests of the ids
+    and of the bytes decoded from them.  One function does it all, so that no
+    ids travel and a task has one Python worker."""
     ranks = vocabulary(BPE_RANKS)
-    encoded = read(spark, root, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), packed_sha256(F.col("ids")).alias("ids_sha256"),
-                          F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
+    def digests(texts: pa.Array) -> pa.Array:
+        rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(),
+                 hashlib.sha256(byte_bpe.joined_tokens(memoryview(ids).cast("i"), ranks)).hexdigest()) for ids in byte_bpe.packed_ids(texts, ranks)]
+        columns = zip(*rows) if rows else [()] * 3
+        return pa.StructArray.from_arrays([pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.string(), pa.string()))],
+                                          ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    digested = read(spark, root, "documents").select("doc_id", digests.asNondeterministic()("text").alias("_digests"))
+    return digested.select("doc_id", "_digests.*")
 
 
 def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
