@@ -33,8 +33,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that hold passages of benchmark items."""
-    found = decontamination.find_passages(docs, queries.read(spark, sf_dir, "benchmark"))
-    return found.where(F.size("passages") == 0).select(docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("document"))
+    found = decontamination.find_passages(rows, queries.read(spark, sf_dir, "benchmark"))
+    return found.where(F.size("passages") == 0).select("document.*")
 
 
 def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
