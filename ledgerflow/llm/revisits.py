@@ -11,6 +11,7 @@ last full response before it, so a URL with very many captures is spread over
 tasks.  A revisit without URL or time, without an earlier full response, or
 with other validators keeps no body and says why in ``resolution``.  Of full
 responses captured at the same instant the one with the greatest id counts.
+A response that was loaded twice counts once.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     resolution = F.when(F.col("_last").isNull(), "no earlier response").when(same, "resolved").otherwise("other validators")
     judged = placed.withColumn("resolution", resolution).withColumn(
         "refers_to", F.when(F.col("resolution") == "resolved", F.col("_last.record_id")))
-    full = captures.where("status = 200").select(F.col("record_id").alias("refers_to"), F.col("headers").alias("_stored"), "body")
+    full = captures.where("status = 200").dropDuplicates(["record_id"]).select(F.col("record_id").alias("refers_to"), F.col("headers").alias("_stored"), "body")
     found = judged.where("refers_to IS NOT NULL").join(full, "refers_to").withColumn("headers", merged_headers(F.col("_stored"), F.col("headers")))
     rest = judged.where("refers_to IS NULL").withColumn("body", F.lit(None).cast("string"))
     columns = ["record_id", "url", "captured_at", "resolution", "refers_to", "headers", "body"]

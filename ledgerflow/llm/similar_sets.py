@@ -41,7 +41,7 @@ from ledgerflow.session import stored
 #: Greatest chance that a pair at the threshold shares no key.
 MISSED = 1e-10
 
-#: Min-hashes in a key.
+#: Most min-hashes in a key.  Lower thresholds take fewer, so that a pair at the threshold shares a key about every second time.
 KEY_HASHES = 3
 
 #: Members in a tile of bitmaps, and n-grams in a tile of whole sets.
@@ -106,16 +106,19 @@ def bitmap(members: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(_U)
 
 
-def key_count(percent: int) -> int:
-    return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** KEY_HASHES))
+def key_shape(percent: int) -> tuple[int, int]:
+    """How many keys a set gets, and how many min-hashes each has."""
+    similarity = min(percent / 100, 0.999)
+    hashes = min(KEY_HASHES, max(1, int(math.log(0.5) / math.log(similarity))))
+    return math.ceil(math.log(MISSED) / math.log(1 - similarity ** hashes)), hashes
 
 
-def _keys(sets: list[np.ndarray], count: int) -> np.ndarray:
+def _keys(sets: list[np.ndarray], count: int, hashes: int) -> np.ndarray:
     """Min-hash keys of non-empty sets, a row for each."""
     joined, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
     keys = np.zeros((len(sets), count), dtype=_U)
-    for k in range(count * KEY_HASHES):
-        key, part = divmod(k, KEY_HASHES)
+    for k in range(count * hashes):
+        key, part = divmod(k, hashes)
         keys[:, key] += np.minimum.reduceat(joined * _FACTORS[k], starts) * _FACTORS[-1 - part]
     return _mixed(keys + _FACTORS[:count])
 
@@ -127,7 +130,7 @@ def _profiles(text: Column, width: int, percent: int) -> Column:
         for _, piece in pieces(texts, HASHED_BYTES):
             sets = shingle_sets(piece, width)
             filled = [own for own in sets if len(own)]
-            rows = iter(_keys(filled, key_count(percent)).view(np.int64)) if filled else iter(())
+            rows = iter(_keys(filled, *key_shape(percent)).view(np.int64)) if filled else iter(())
             for own in sets:
                 sizes.append(len(own))
                 digests.append(int(_mixed(own + _FACTORS[0]).sum(dtype=_U).view(np.int64)))
@@ -148,8 +151,9 @@ def connect(sizes: np.ndarray, bitmaps: list[np.ndarray], percent: int, sets: li
                 for width in np.unique(widths).tolist()}
     lowest = np.searchsorted(100 * sizes, percent * sizes)
     for i in range(1, len(sizes)):
-        for width in {int(widths[lowest[i]]), int(widths[i])} if lowest[i] < i else ():
-            first, rows = by_width[width]
+        for width, (first, rows) in by_width.items() if lowest[i] < i else ():
+            if not widths[lowest[i]] <= width <= widths[i]:
+                continue
             low, high = max(first, int(lowest[i])), min(first + len(rows), i)
             differing = np.bitwise_count(rows[low - first:high - first] ^ np.bitwise_xor.reduce(bitmaps[i].reshape(-1, width))).sum(axis=1, dtype=np.int64)
             both = sizes[low:high] + sizes[i]

@@ -2,9 +2,9 @@
 
 The list is tested in two steps.  A blocked Bloom filter, in which all bits of
 a URL lie in one 64-bit word, lets the possible hits through; an exact join
-with the list removes the false ones.  The filter has at most ``MAX_WORDS``
-words, so its broadcast stays small: a longer list lets more URLs through to
-the join, with the same result.
+with the list removes the false ones.  The filter has at most ``MAX_WORDS`` words,
+enough for ten million URLs, so its broadcast has a bound: a longer list lets
+more URLs through to the join, with the same result.
 
 A URL that is null or has no ``://`` has an empty host and path; it fits no
 rule, is not listed, and is allowed.  Repeated URLs are judged alike.
@@ -19,8 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words of 64 bits in the largest filter: 1 MB.
-MAX_WORDS = 1 << 17
+#: Words of 64 bits in the largest filter: 16 MB, and as much for their places.
+MAX_WORDS = 1 << 21
 
 #: Listed URLs per word, and bits that each sets.
 URLS_PER_WORD, BITS = 5, 4
@@ -62,7 +62,7 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     fits = [((host == rule.host) | F.endswith(host, F.lit(f".{rule.host}"))) & F.startswith(path, F.lit(rule.path))
             for rule in by_length]
     return F.coalesce(*(F.when(fit, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")))
-                        for fit, rule in zip(fits, by_length)), F.lit(None))
+                        for fit, rule in zip(fits, by_length)), F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
 def _bits(url: Column) -> Column:
@@ -76,7 +76,9 @@ def _bits(url: Column) -> Column:
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (), url: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, the ``rule`` that fits and the
     ``verdict``: the rule's, else ``block`` for a listed URL and ``allow`` for
-    any other.  ``listed`` has a column of the same name with URLs to block."""
+    any other.  ``listed`` has a column of the same name with URLs to block.
+    Input columns with the names of added ones are replaced."""
+    others = [name for name in pages.columns if name not in ("host", "path", "rule", "verdict")]
     blocked = listed.select(canonical_url(F.col(url)).alias("_canonical")).where("_canonical IS NOT NULL").distinct()
     words = min(MAX_WORDS, 1 + blocked.count() // URLS_PER_WORD)
     word = F.pmod(F.xxhash64("_canonical"), F.lit(words)).alias("_word")
@@ -89,5 +91,5 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (),
     passed = tested.where("_possible").join(blocked.withColumn("_listed", F.lit(True)), "_canonical", "left")
     result = tested.where("NOT _possible").withColumn("_listed", F.lit(None).cast("boolean")).unionByName(passed)
     own = F.when(F.col("_listed"), "block").otherwise("allow")
-    return result.select(*pages.columns, "host", "path", F.col("_rule.rule").alias("rule"),
+    return result.select(*others, "host", "path", F.col("_rule.rule").alias("rule"),
                          F.coalesce(F.col("_rule.verdict"), own).alias("verdict"))

@@ -28,8 +28,9 @@ def _components(texts, width, percent):
     return {key: (len(sets[key]), heads[key]) for key in texts}
 
 
+@pytest.mark.parametrize("percent", [30, 85])
 @pytest.mark.parametrize("small_tiles", [False, True])
-def test_similar_documents_equal_brute_force(spark, monkeypatch, small_tiles):
+def test_similar_documents_equal_brute_force(spark, monkeypatch, small_tiles, percent):
     if small_tiles:  # groups are cut into bands and slices
         monkeypatch.setattr(similar_sets, "TILE_MEMBERS", 4)
         monkeypatch.setattr(similar_sets, "TILE_SHINGLES", 200)
@@ -43,8 +44,8 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, small_tiles):
         texts[key] = " ".join(words[:draw.randint(52, 60)])
     texts |= {100: None, 101: "", 102: "A b", 103: "a  B", 104: "a", 105: texts[1]}
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = similar_sets.link_similar(rows, width=4, percent=85).collect()
-    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == _components(texts, 4, 85)
+    found = similar_sets.link_similar(rows, width=4, percent=percent).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == _components(texts, 4, percent)
     assert similar_sets.link_similar(rows.limit(0)).isEmpty()
 
 
@@ -77,6 +78,14 @@ def test_shards_keep_equal_texts_together_without_gaps(spark):
     assert sharding.assign_shards(rows.limit(0), 5).isEmpty()
 
 
+def test_thousands_of_shards_and_columns_of_the_same_names(spark):
+    rows = spark.range(30_000).selectExpr("id AS doc_id", "repeat(cast(id AS string), 9) AS text", "'x' AS size", "'y' AS shard")
+    dealt = sharding.assign_shards(rows, 10_000)
+    assert dealt.columns == ["doc_id", "size", "text_crc32", "shard", "slot"]
+    figures = dealt.agg(F.count("*"), F.count_distinct("shard"), F.min("shard"), F.max("shard")).first()
+    assert figures[0] == 30_000 and figures[1] > 8_000 and 0 <= figures[2] <= figures[3] < 10_000
+
+
 def test_binomial_test_is_exact(spark):
     cases = [(k, n, p) for n in (1, 20, 300) for k in (0, 1, n // 10) for p in (0.02, 0.3)]
     rows = spark.createDataFrame(cases, "k long, n long, p double").withColumn("found", quality.at_most(F.col("k"), F.col("n"), F.col("p")))
@@ -104,6 +113,40 @@ def test_listed_urls_and_rules(spark):
                         4: (None, "allow"), 5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow")}
 
 
+def test_urls_without_rules_and_with_columns_of_the_same_names(spark):
+    pages = spark.createDataFrame([("http://a.com/x", "h", 1), ("http://b.com", "h", 2)], "url string, host string, verdict int")
+    judged = url_filter.judge_urls(pages, pages.where("verdict = 1").select("url"))
+    assert judged.columns == ["url", "host", "path", "rule", "verdict"]
+    assert sorted(map(tuple, judged.collect())) == [("http://a.com/x", "a.com", "/x", None, "block"), ("http://b.com", "b.com", "", None, "allow")]
+    assert url_filter.judge_urls(pages.limit(0), pages.limit(0)).isEmpty()
+
+
+def test_url_verdicts_equal_brute_force(spark):
+    draw = random.Random(11)
+    hosts, paths = ["a.org", "b.a.org", "ba.org", "x.com", "org"], ["", "/", "/en/1", "/en/12?q", "/es/#t"]
+    urls = [f"http://{draw.choice(hosts)}{draw.choice(paths)}" for _ in range(200)]
+    rules = [url_filter.Rule(draw.choice(["allow", "block"]), host, path) for host, path in {(draw.choice(hosts), draw.choice(["/", "/en/1", "/es/"])) for _ in range(6)}]
+    blocked = set(urls[:40:3])
+    rows = spark.createDataFrame([(k, url) for k, url in enumerate(urls)], "k int, url string")
+    listed = spark.createDataFrame([(url,) for url in blocked], "url string")
+    for row in url_filter.judge_urls(rows, listed, rules).collect():
+        host, path = re.match("http://([^/]*)([^?#]*)", row.url).groups()
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        if fitting:
+            longest = max(len(rule.host + rule.path) for rule in fitting)
+            assert (row.rule, row.verdict) in {(rule.host + rule.path, rule.verdict) for rule in fitting if len(rule.host + rule.path) == longest}
+        else:
+            same = {re.sub("/?(#.*)?$", "", url) for url in blocked}
+            assert (row.rule, row.verdict) == (None, "block" if re.sub("/?(#.*)?$", "", row.url) in same else "allow")
+
+
+def test_revisits_of_no_captures_and_of_a_response_loaded_twice(spark):
+    rows = [(1, "http://a.com", dt.datetime(2024, 1, 1), 200, {"etag": "1"}, "text")] * 2 + [(2, "http://a.com", dt.datetime(2024, 1, 2), 304, {"etag": "1"}, None)]
+    captures = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, status int, headers map<string,string>, body string")
+    assert [row.body for row in revisits.resolve_revisits(captures).collect()] == ["text"]
+    assert revisits.resolve_revisits(captures.limit(0)).isEmpty()
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def at(day, hour=0):
         return dt.datetime(2024, 1, day, hour)
