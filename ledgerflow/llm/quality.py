@@ -1,15 +1,15 @@
 """Quality rules whose cutoffs are chosen with a bounded risk.
 
-Each rule rejects documents in which a signal exceeds a cutoff.  Cutoffs come
-from labelled documents: for each stratum and signal the candidate cutoffs are
-tested from the loosest on, and one is admitted while the exact binomial test
-shows, at the corrected level, that it rejects at most the allowed share of
-good documents.  The first failure ends the sequence, which needs no
-correction within it; the level is split over all strata and signals, and the
-allowed share over the signals, so both hold for all rules together.  Of the
-admitted cutoffs the one that rejects the most bad documents beyond good ones
-is used.  A stratum with too few labels to prove anything gets no cutoff, and
-its documents stay.
+Each rule rejects documents in which a signal exceeds a cutoff.  Labelled
+documents, equal texts counted once, are dealt to two parts by a hash of the
+text.  The first part, a quarter, chooses one cutoff for each stratum and
+signal: the one that rejects the most bad documents beyond good ones, among
+those that reject no more good ones than allowed.  The second part, which had
+no say in it, tests that cutoff: it is used if the exact binomial test shows, at the corrected level,
+that it rejects at most the allowed share of good documents.  The level is
+split over all strata and signals, and the allowed share over the signals, so
+both hold for all rules together.  A stratum with too few labels to prove
+anything gets no cutoff, and its documents stay.
 
 A null or empty text has no words; it counts as failing the base rules.
 """
@@ -29,6 +29,9 @@ CUTOFFS = {
     "repeated_line_share": (0.8, 0.6, 0.4, 0.3, 0.2),
 }
 
+#: The other columns that ``measure`` adds.
+MEASURES = ("text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "base_failed")
+
 #: Share of good documents that the rules together may reject, and the chance that they reject more.
 RISK, LEVEL = 0.05, 0.05
 
@@ -58,8 +61,9 @@ def repeated_words(windows: Column, size: int) -> Column:
 
 
 def measure(documents: DataFrame, text: str = "text", window: int = 5) -> DataFrame:
-    """``documents`` without the text, with its counts and signals."""
-    whole, others = F.coalesce(F.col(text), F.lit("")), [c for c in documents.columns if c != text]
+    """``documents`` without the text, with its ``text_hash``, counts and
+    signals.  Input columns of these names are replaced."""
+    whole, others = F.coalesce(F.col(text), F.lit("")), [c for c in documents.columns if c not in (text, *MEASURES, *CUTOFFS)]
     words = documents.select(*others, whole.alias("_text"), F.array_remove(F.split(whole, _SPACE), "").alias("_words"))
     hashed = words.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
     hashes = F.col("_hashes")
@@ -69,6 +73,7 @@ def measure(documents: DataFrame, text: str = "text", window: int = 5) -> DataFr
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = hashed.withColumns({"_windows": windows, "_lines": lines}).select(
         *others,
+        F.xxhash64("_text").alias("text_hash"),
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         _count(F.col("_text"), SYMBOLS).alias("n_symbols"),
@@ -100,26 +105,27 @@ def at_most(successes: Column, trials: Column, chance: Column) -> Column:
 
 def choose_cutoffs(labelled: DataFrame, stratum: str, good: str, risk: float = RISK, level: float = LEVEL) -> DataFrame:
     """One row per stratum with a cutoff for each signal, null where none is
-    admitted.  ``labelled`` holds measured documents; ``good`` is a boolean column."""
-    tests = F.array(*(F.struct(F.lit(signal).alias("signal"), F.lit(step).alias("step"), F.lit(cutoff).alias("cutoff"),
-                               (F.col(signal) > cutoff).alias("rejects"))
-                      for signal, cutoffs in CUTOFFS.items() for step, cutoff in enumerate(cutoffs)))
-    counts = (labelled.where(~F.col("base_failed") & F.col(good).isNotNull()).select(stratum, good, F.inline(tests))
-              .groupBy(stratum, "signal", "step", "cutoff")
-              .agg(F.count_if(good).alias("n_good"), F.count_if(F.col(good) & F.col("rejects")).alias("lost"),
-                   F.count_if(~F.col(good) & F.col("rejects")).alias("caught")))
+    admitted.  ``labelled`` holds measured documents; ``good`` is a boolean
+    column.  A text with several labels is good if all say so."""
+    once = labelled.where(~F.col("base_failed") & F.col(good).isNotNull()).groupBy(stratum, "text_hash").agg(
+        F.min(good).alias("_good"), *(F.max(signal).alias(signal) for signal in CUTOFFS))
+    tests = F.array(*(F.struct(F.lit(signal).alias("signal"), F.lit(cutoff).alias("cutoff"), (F.col(signal) > cutoff).alias("rejects"))
+                      for signal, cutoffs in CUTOFFS.items() for cutoff in cutoffs))
+    proving = (F.pmod(F.xxhash64("text_hash", F.lit("part")), F.lit(4)) > 0).alias("_proving")
+    counts = once.select(stratum, "_good", proving, F.inline(tests)).groupBy(stratum, "signal", "cutoff", "_proving").agg(
+        F.count_if("_good").alias("n_good"), F.count_if(F.col("_good") & F.col("rejects")).alias("lost"),
+        F.count_if(~F.col("_good") & F.col("rejects")).alias("caught"))
     strata = labelled.agg(F.greatest(F.count_distinct(F.coalesce(F.col(stratum), F.lit(""))), F.lit(1)).alias("strata"))
-    allowed, n_signals = F.lit(risk / len(CUTOFFS)), len(CUTOFFS)
+    allowed, limit = F.lit(risk / len(CUTOFFS)), level / len(CUTOFFS) / strata.first().strata
     # Beyond the mean the probability is no small one, whatever it is exactly.
     chance = F.when(F.col("lost") >= F.col("n_good") * allowed, 1.0).otherwise(at_most(F.col("lost"), F.col("n_good"), allowed))
-    by_signal = counts.withColumn("chance", chance).groupBy(stratum, "signal").agg(
-        F.array_sort(F.collect_list(F.struct("step", "cutoff", "chance", "lost", "caught"))).alias("tests"))
-    limit = level / n_signals / strata.first().strata
-    failed = F.filter("tests", lambda t: t.chance > limit)
-    admitted = F.filter("tests", lambda t: F.coalesce(t.step < F.get(failed, F.lit(0)).step, F.lit(True)) & (t.caught > t.lost))
-    best = F.array_max(F.transform(admitted, lambda t: F.struct((t.caught - t.lost).alias("gain"), t.cutoff.alias("cutoff"))))
-    return by_signal.groupBy(stratum).agg(*(F.max(F.when(F.col("signal") == signal, best.cutoff)).alias(f"{signal}_cutoff")
-                                            for signal in CUTOFFS))
+    fair = F.struct((F.col("lost") <= F.col("n_good") * allowed).alias("fair"), (F.col("caught") - F.col("lost")).alias("gain"))
+    parts = counts.groupBy(stratum, "signal", "cutoff").agg(F.max(F.when(~F.col("_proving"), fair)).alias("_chosen"),
+                                                            F.max(F.when(F.col("_proving"), chance <= limit)).alias("_proven"))
+    chosen = parts.where("_chosen.fair and _chosen.gain > 0").groupBy(stratum, "signal").agg(
+        F.max(F.struct("_chosen.gain", "cutoff", F.col("_proven").alias("proven"))).alias("_best"))
+    return chosen.groupBy(stratum).agg(*(F.max(F.when((F.col("signal") == signal) & F.col("_best.proven"), F.col("_best.cutoff")))
+                                         .alias(f"{signal}_cutoff") for signal in CUTOFFS))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:

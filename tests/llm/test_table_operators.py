@@ -103,6 +103,27 @@ def test_cutoffs_reject_junk_and_spare_good_documents(spark):
     assert (kept[2000], kept[2001], kept[2002]) == (False, False, True)  # French has too few labels to prove a cutoff
 
 
+def test_copies_of_a_labelled_text_prove_nothing(spark):
+    """Made-up labels: a few texts, each many times over, are too few."""
+    good = [(k, "en", " ".join(f"w{k % 50}x{i}" for i in range(20)), True) for k in range(2000)]
+    junk = [(9000 + k, "en", " ".join(f"w{k}x{i}$$" for i in range(20)), False) for k in range(100)]
+    rows = quality.measure(spark.createDataFrame(good + junk, "n_words int, lang string, text string, good boolean"))
+    assert rows.columns.count("n_words") == 1 and {row.n_words for row in rows.collect()} == {20}
+    assert quality.judge(rows, quality.choose_cutoffs(rows, "lang", "good"), "lang").where("not kept").isEmpty()
+
+
+def test_measures_equal_brute_force(spark):
+    draw = random.Random(12)
+    texts = ["".join(draw.choices(["a", "b", "É", "#", "<", " ", " ", "\n", "\t", "\u00a0"], k=draw.randint(0, 90))) for _ in range(150)] + ["ab " * 30_000]
+    for row in quality.measure(spark.createDataFrame(list(enumerate(texts)), "k int, text string")).collect():
+        words, lines = re.findall(r"[^\x20\x09-\x0D]+", texts[row.k]), [line for line in texts[row.k].split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+        times = Counter(windows)
+        repeated = {k + i for k, window in enumerate(windows) if times[window] > 1 for i in range(5)}
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (
+            len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in texts[row.k]), len(lines) - len(set(lines)), len(repeated))
+
+
 def test_listed_urls_and_rules(spark):
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "a.org", "/x")]
     urls = ["http://A.org/xy?q", "http://b.a.org/y", "https://www.bad.com/p/?utm_source=s#t", "http://bad.com/p", "http://good.com", "bad.com/p", None, ""]
