@@ -13,11 +13,11 @@ at least ``percent`` hundredths.  Documents meet in tiles:
 4. The members of a cluster meet again, with their whole sets: what passes
    the size and bitmap bounds is intersected exactly.
 
-A tile with too many members is cut by bands of set size, in which similar
-sets are at most one band apart, and the bands into slices; every two slices
-that may hold similar sets meet in one task.  Within a tile, members that are
-already connected are not compared, so it yields fewer links than members,
-not one per pair.
+A tile with too many members is cut into slices, each compared within itself.
+Then only members outside the tile's largest component still meet the others,
+in slices of similar set size, so many near copies of one text cost little
+more than their number.  No pair is lost.  A tile yields fewer links than it
+has members, not one per pair.
 
 A null text, or one without words, has an empty set and is linked with
 nothing.  A text with fewer words than an n-gram is one n-gram.
@@ -26,12 +26,12 @@ nothing.  A text with fewer words than an n-gram is one n-gram.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import pieces
@@ -213,28 +213,59 @@ def _connected(tiled: DataFrame, percent: int) -> DataFrame:
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(connect_tiles, "a bigint, b bigint")
 
 
-def tiles(members: DataFrame, weight: Column, most: int, percent: int) -> DataFrame:
-    """``member`` and ``tile`` for every tile that the members of each
-    ``cluster`` enter, of at most about ``most`` in ``weight``."""
-    crowds = members.groupBy("cluster").agg(F.count("*").alias("_members"), F.sum(weight).alias("_weight")).where("_members > 1")
-    met = stored(members.join(crowds, "cluster").withColumn("_band", F.floor(F.log("n_shingles") / math.log(100 / percent)))
-                 .withColumn("_own", weight), "tile_members")
-    small = met.where(F.col("_weight") <= most).select("member", F.xxhash64("cluster").alias("tile"))
-    large = met.where(F.col("_weight") > most)
-    order = Window.partitionBy("cluster").orderBy("_band")
-    slices = large.groupBy("cluster", "_band").agg(F.ceil(F.sum("_own") * 2 / most).alias("_slices"))
-    slices = slices.withColumn("_next", F.when(F.lead("_band").over(order) == F.col("_band") + 1, F.lead("_slices").over(order)).otherwise(0)) \
-        .withColumn("_previous", F.when(F.lag("_band").over(order) == F.col("_band") - 1, F.lag("_slices").over(order)).otherwise(0))
-    band, own = F.col("_band"), F.pmod(F.xxhash64("member"), F.col("_slices"))
-
-    def meeting(count: str, tile) -> Column:
-        return F.when(F.col(count) > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.col(count) - 1), tile)).otherwise(F.array().cast("array<bigint>"))
-
-    entered = F.concat(
-        meeting("_slices", lambda other: F.xxhash64("cluster", band, F.least(own, other), band, F.greatest(own, other))),
-        meeting("_next", lambda other: F.xxhash64("cluster", band, own, band + 1, other)),
-        meeting("_previous", lambda other: F.xxhash64("cluster", band - 1, other, band, own)))
-    return small.union(large.join(slices, ["cluster", "_band"]).select("member", F.explode(entered)))
+def _places(own: Column, band: Column, member_slice: Column, others: str, tile) -> Column:
+    """Tiles in which one slice of a band meets every slice counted in ``others`` of the bands near it."""
+    def meet(near: Column) -> Column:
+        last = near[others] - 1
+        slices = F.when(last >= 0, F.sequence(F.lit(0).cast("bigint"), last)).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(slices, lambda other: tile(band, member_slice, near["band"], other))
+
+    return F.flatten(F.transform(own, meet))
+
+
+def _crowded_tiles(crowded: DataFrame, found: DataFrame, most: int, percent: int) -> DataFrame:
+    """``member`` and ``tiles`` of the members that still have to meet in each
+    ``cluster``: those outside its largest component, and all of similar size."""
+    width = max(math.log(100 / percent), 1e-9) * (1 + 1e-9)  # similar sets are at most one band apart, also after rounding
+    placed = stored(crowded.join(found.withColumnRenamed("node", "member"), "member", "left").select(
+        "cluster", "member", "_own", F.floor(F.log("n_shingles") / width).alias("_band"), F.coalesce("least", "member").alias("_component")), "crowded_tiles")
+    sizes = placed.groupBy("cluster", "_component").agg(F.sum("_own").alias("_size"))
+    homes = sizes.groupBy("cluster").agg(F.max(F.struct("_size", "_component")).alias("_home"))
+    placed = placed.join(homes, "cluster").withColumn("_stray", F.col("_component") != F.col("_home._component"))
+    bands = placed.groupBy("cluster", "_band").agg(
+        F.ceil(F.sum("_own") * 2 / most).alias("slices"), F.ceil(F.sum(F.when(F.col("_stray"), F.col("_own")).otherwise(0)) * 2 / most).alias("strays"))
+    near = bands.select("cluster", F.explode(F.array(*(F.col("_band") + step for step in (-1, 0, 1)))).alias("_to"), F.struct(F.col("_band").alias("band"), "slices", "strays").alias("_near"))
+    near = near.groupBy("cluster", F.col("_to").alias("_band")).agg(F.collect_list("_near").alias("_near"))
+    band = F.col("_band")
+    everyone, strays = (F.pmod(F.xxhash64("member", F.lit(salt)), F.greatest(F.col(count), F.lit(1))) for salt, count in enumerate(("slices", "strays")))
+    met = _places(F.col("_near"), band, everyone, "strays", lambda own, mine, other, theirs: F.xxhash64("cluster", other, theirs, own, mine))
+    sought = _places(F.col("_near"), band, strays, "slices", lambda own, mine, other, theirs: F.xxhash64("cluster", own, mine, other, theirs))
+    entered = placed.join(bands.join(near, ["cluster", "_band"]), ["cluster", "_band"])
+    return entered.select("member", F.when(F.col("_stray"), F.array_union(met, sought)).otherwise(met).alias("tiles")).where(F.size("tiles") > 0)
+
+
+def linked_members(entered: DataFrame, weight: Column, most: int, percent: int, described: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of the similar members of each ``cluster`` that ``entered``
+    lists with ``member`` and ``n_shingles``: each ``node`` that is not the
+    least of its component, with that ``least``.
+
+    Tiles hold about ``most`` in ``weight``.  ``described`` turns rows of a
+    ``member`` and its ``tiles`` into one row for each ``tile``, with the
+    member's bitmap or whole set."""
+    crowds = entered.groupBy("cluster").agg(F.count("*").alias("_members"), F.sum(weight).alias("_weight")).where("_members > 1")
+    met = stored(entered.join(crowds, "cluster").withColumn("_own", weight), "tile_members")
+
+    def dealt(salt: int) -> Column:
+        return F.xxhash64("cluster", F.lit(salt), F.pmod(F.xxhash64("member", "cluster", F.lit(salt)), F.ceil(F.col("_weight") / most)))
+
+    # Dealing twice lets the slices of a crowded tile share members, which connects near copies of one text.
+    sliced = F.when(F.col("_weight") > most, F.array(dealt(0), dealt(1))).otherwise(F.array(F.xxhash64("cluster")))
+    found = connected_components(_connected(described(met.select("member", sliced.alias("tiles"))), percent))
+    crowded = met.where(F.col("_weight") > most)
+    if crowded.isEmpty():
+        return found
+    links = _connected(described(_crowded_tiles(crowded, found, most, percent)), percent)
+    return connected_components(links.union(found.select("node", "least")))
 
 
 def link_similar(documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -243,17 +274,24 @@ def link_similar(documents: DataFrame, width: int = 5, percent: int = 80, key: s
     profiles = stored(documents.select(key, _profiles(F.col(text), width, percent).alias("_profile")).select(key, "_profile.*"), "set_profiles")
     members = stored(profiles.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(
         F.min(key).alias("member"), F.any_value("bitmap").alias("bitmap"), F.any_value("keys").alias("keys")), "set_members")
-    by_key = tiles(members.select("member", "n_shingles", F.explode("keys").alias("cluster")), F.lit(1), TILE_MEMBERS, percent)
-    clusters = connected_components(_connected(by_key.join(members.drop("keys", "digest"), "member"), percent))
+
+    def with_bitmaps(tiled: DataFrame) -> DataFrame:
+        return tiled.select("member", F.explode("tiles").alias("tile")).join(members.select("member", "n_shingles", "bitmap"), "member")
+
+    by_key = members.select("member", "n_shingles", F.explode("keys").alias("cluster"))
+    clusters = linked_members(by_key, F.lit(1), TILE_MEMBERS, percent, with_bitmaps)
     clustered = clusters.union(clusters.select("least", "least").distinct()).toDF("member", "cluster")
-    sized = stored(clustered.join(members.select("member", "n_shingles"), "member"), "set_clusters")
 
     @F.arrow_udf("binary")
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([own.tobytes() for _, piece in pieces(texts, HASHED_BYTES) for own in shingle_sets(piece, width)], pa.binary())
 
-    sets = documents.select(F.col(key).alias("member"), text).join(sized.select("member"), "member").select("member", shingles(text).alias("shingles"))
-    links = connected_components(_connected(sets.join(tiles(sized, F.col("n_shingles"), TILE_SHINGLES, percent), "member"), percent))
+    def with_sets(tiled: DataFrame) -> DataFrame:
+        texts = documents.select(F.col(key).alias("member"), text).join(tiled, "member")
+        return texts.select("member", "tiles", shingles(text).alias("shingles")).select("member", F.explode("tiles").alias("tile"), "shingles")
+
+    sized = clustered.join(members.select("member", "n_shingles"), "member")
+    links = linked_members(sized, F.col("n_shingles"), TILE_SHINGLES, percent, with_sets)
     heads = members.select("n_shingles", "digest", "member").join(links.withColumnRenamed("node", "member"), "member", "left").select(
         "n_shingles", "digest", F.coalesce("least", "member").alias("_head"))
     return profiles.select(key, "n_shingles", "digest").join(heads, ["n_shingles", "digest"], "left").select(

@@ -49,6 +49,18 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, small_tiles, pe
     assert similar_sets.link_similar(rows.limit(0)).isEmpty()
 
 
+def test_many_near_copies_enter_few_tiles(spark, monkeypatch):
+    """Each slice of a crowded tile must not meet each other one: that would be 38 tiles for every member and key."""
+    monkeypatch.setattr(similar_sets, "TILE_MEMBERS", 16)
+    entered, connected = [], similar_sets._connected
+    monkeypatch.setattr(similar_sets, "_connected", lambda tiled, percent: entered.append(tiled.count()) or connected(tiled, percent))
+    words = [f"w{k}" for k in range(400)]
+    copies = [(key, " ".join([*words[:key], f"x{key}", *words[key + 1:]])) for key in range(300)]
+    found = similar_sets.link_similar(spark.createDataFrame(copies, "doc_id long, text string"), width=4, percent=85)
+    assert {row.component_id for row in found.collect()} == {0}
+    assert sum(entered) < 4 * len(copies) * similar_sets.key_shape(85)[0]
+
+
 def test_smallest_capacity_equals_trying_all():
     draw = random.Random(8)
     for _ in range(200):
