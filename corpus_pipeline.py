@@ -41,8 +41,9 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data and secrets by surrogates."""
     ship_package(spark)
-    replaced = privacy.replace_private_data(docs, queries.surrogate_key())
-    return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rest = F.struct(*(name for name in docs.columns if name not in ("text", "n_chars"))).alias("document")
+    replaced = privacy.replace_private_data(docs.select("text", rest), queries.surrogate_key())
+    return replaced.select("text", F.length("text").cast("long").alias("n_chars"), "document.*").select(docs.columns)
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
