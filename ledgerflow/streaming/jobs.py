@@ -49,6 +49,18 @@ def incremental_ledger_refresh(spark: SparkSession, root: str) -> DataFrame:
     return store.ledger()
 
 
+def compact_ledger_store(spark: SparkSession, root: str) -> DataFrame:
+    """A store of the files exported before 2023-07-01 is compacted, and the
+    new store takes in the other files; returns its ledger table."""
+    folder = run_folder(spark, "compacted-store")
+    store = LedgerStore(spark, f"{folder}/first")
+    bank, card, accounts = tables.bank_rows(spark, root), tables.card_rows(spark, root), tables.accounts(spark, root)
+    refresh_ledger(store, bank, card, accounts, dt.datetime(2023, 7, 1))
+    compacted = store.compacted(f"{folder}/compacted")
+    refresh_ledger(compacted, bank, card, accounts)
+    return compacted.ledger()
+
+
 # Streams --------------------------------------------------------------------
 
 _WIDE = ["source", *_LINEAGE, *BANK_COLUMNS, "Category", "Merchant", "Amount"]

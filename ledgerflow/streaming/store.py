@@ -25,7 +25,8 @@ A batch costs in proportion to the batch and the months it touches, not to
 the store.  Repeated bank rows share their Date, so deduplication against
 earlier batches reads only the state partitions of the batch's own months.
 Holders' spans come from the bounds table (holders times batches, a few
-numbers each).  Months touched are the months of the batch's new
+numbers each).  ``compacted`` starts a new store without the months that later
+batches rebuilt, so that neither old months nor bounds pile up.  Months touched are the months of the batch's new
 transactions plus, for each holder in it, the months its span grew into
 (those days get filler rows); only those months of the state are read to
 rebuild the ledger and the report.  Month lists are bounded by the calendar
@@ -61,6 +62,8 @@ from ledgerflow.schemas import BANK_MONEY
 KEYS = ("owner_id",)
 _BANK_STATE = ["owner_id", "Date", "Description", *BANK_MONEY]
 _STATEMENT_SCHEMA = ", ".join(["owner_id bigint, Date date, Description string", *(f"{c} {MONEY_TYPE}" for c in BANK_MONEY)])
+_STATE_SCHEMAS = {"bank": _STATEMENT_SCHEMA,
+                  "card": f"owner_id bigint, Date date, Description string, Amount {MONEY_TYPE}, Type string, Category string"}
 _LEDGER = ["owner_id", "Date", "Description", "Amount", "Type", "Category", "Year", "Month", "is_gap"]
 
 
@@ -144,6 +147,33 @@ class LedgerStore:
         """The distinct bank rows taken in by ``ingest_statements``."""
         return self.spark.read.schema(_STATEMENT_SCHEMA).parquet(self.path("bank")).select(*_BANK_STATE)
 
+    def compacted(self, root: str) -> LedgerStore:
+        """Write what the recorded batches hold to a new store in ``root``, and
+        return that store.  It has each month and each holder's bounds once,
+        as one batch with the number of the last one here, and takes in later
+        batches as this store would.  A compaction that stopped can be run
+        again; a folder that holds a store is an error.  This store stays as
+        it is, for its owner to remove.  Let streams that feed it end first."""
+        target, last = LedgerStore(self.spark, root), self.next_batch() - 1
+        if target.next_batch() > 0:
+            raise FileExistsError(f"{root} holds a ledger store")
+        if last < 0:
+            return target
+
+        def recorded(name: str, columns: str | None = None) -> DataFrame:
+            reader = self.spark.read.schema(f"{columns}, Year int, Month int, batch int") if columns else self.spark.read
+            return reader.parquet(self.path(name)).filter(F.col("batch") <= last).drop("batch")
+
+        months = {name: recorded(name, columns) for name, columns in _STATE_SCHEMAS.items()} | {"ledger": self.ledger()}
+        for name, rows in months.items():
+            target._replace(rows.repartitionByRange("Year", "Month", "owner_id", "Date"), name, last, ["Year", "Month"])
+        target._replace(self.report().repartitionByRange("Year", "Month", "owner_id"), "report", last, ["Year", "Month"])
+        target._replace(self._spans(last), "bounds", last)
+        target._replace(recorded("months").distinct(), "months", last)
+        target._replace(recorded("quarantine"), "quarantine", last)
+        target._commit(self.committed_files().select("source", "file_id").distinct().withColumn("batch", F.lit(last)))
+        return target
+
     # Taking in a batch -------------------------------------------------------
 
     def new_rows(self, rows: DataFrame, source: str) -> DataFrame:

@@ -107,3 +107,29 @@ def test_first_run_stopped_inside_its_commit(spark, inputs, tmp_path):
     assert refresh_ledger(LedgerStore(spark, root), bank, card, accounts)
     ledger = LedgerStore(spark, root).ledger()
     assert _bag(ledger) == _bag(build_ledger(bank, card, accounts).select(*ledger.columns))
+
+
+def test_compacted_store_holds_each_month_once_and_goes_on(spark, inputs, tmp_path):
+    bank, card, accounts = inputs
+    first = LedgerStore(spark, str(tmp_path / "first"))
+    empty = first.compacted(str(tmp_path / "empty"))
+    assert empty.next_batch() == 0
+
+    for cut in (dt.datetime(2023, 1, 1), CUT):
+        assert refresh_ledger(first, bank, card, accounts, cut)
+    with pytest.raises(_Stopped):  # what an unrecorded batch left stays behind
+        refresh_ledger(StopsBeforeCommit(spark, first.root), bank, card, accounts)
+    root = str(tmp_path / "compacted")
+    store = LedgerStore(spark, first.root).compacted(root)
+    assert store.next_batch() == 2
+    for name in ("ledger", "report"):
+        kept = spark.read.parquet(store.path(name)).drop("batch")
+        current = getattr(first, name)()
+        assert _bag(kept.select(current.columns)) == _bag(current)
+    assert _bag(store.statements()) == _bag(spark.read.parquet(first.path("bank")).where("batch < 2").select(store.statements().columns))
+    with pytest.raises(FileExistsError):
+        first.compacted(root)
+
+    assert not refresh_ledger(LedgerStore(spark, root), bank, card, accounts, CUT)
+    assert refresh_ledger(LedgerStore(spark, root), bank, card, accounts)
+    assert _bag(store.ledger()) == _bag(build_ledger(bank, card, accounts).select(*store.ledger().columns))
