@@ -11,6 +11,11 @@
   table and a quarantine table.  A micro-batch is compared with the stored
   rows of its own months, so no row is dropped for being late, and no stream
   state grows with the rows seen.
+
+Both streams take in all files that have arrived since the last micro-batch at
+once, as each micro-batch rebuilds the months that it touches: the cost then
+follows the rows, not the number of files they were written in.
+``files_per_trigger`` divides a backlog into smaller micro-batches.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.schemas import BANK_COLUMNS, CARD_COLUMNS
 from ledgerflow.session import run_folder
@@ -86,17 +92,23 @@ def _card_part(batch: DataFrame) -> DataFrame:
     return batch.filter(F.col("source") == "card").select(*_LINEAGE, *CARD_COLUMNS)
 
 
+def _arriving(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None) -> DataFrame:
+    """The rows of the Parquet files that arrive in ``folder``."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
+
+
 def cash_flow_stream(spark: SparkSession, bank_dir: str, card_dir: str, accounts: DataFrame, store_root: str,
-                     checkpoint: str, files_per_trigger: int = 1):
+                     checkpoint: str, files_per_trigger: int | None = None):
     """Start the stream that keeps the store's ledger and monthly report
     current.  Returns the started query; with ``availableNow`` it stops once
     every file present has been taken in."""
     schema_bank = spark.read.parquet(bank_dir).schema
     schema_card = spark.read.parquet(card_dir).schema
-    bank = spark.readStream.schema(schema_bank).option("maxFilesPerTrigger", files_per_trigger) \
-                .option("recursiveFileLookup", "true").parquet(bank_dir)
-    card = spark.readStream.schema(schema_card).option("maxFilesPerTrigger", files_per_trigger) \
-                .option("recursiveFileLookup", "true").parquet(card_dir)
+    bank = _arriving(spark, bank_dir, schema_bank, files_per_trigger)
+    card = _arriving(spark, card_dir, schema_card, files_per_trigger)
     store = LedgerStore(spark, store_root)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
@@ -108,12 +120,10 @@ def cash_flow_stream(spark: SparkSession, bank_dir: str, card_dir: str, accounts
 
 
 def statement_stream(spark: SparkSession, bank_dir: str, accounts: DataFrame, store_root: str, checkpoint: str,
-                     files_per_trigger: int = 1):
+                     files_per_trigger: int | None = None):
     """Start the ingest of bank rows into the store's distinct statement rows
     and its quarantine.  Returns the started query."""
-    schema = spark.read.parquet(bank_dir).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger) \
-                  .option("recursiveFileLookup", "true").parquet(bank_dir)
+    stream = _arriving(spark, bank_dir, spark.read.parquet(bank_dir).schema, files_per_trigger)
     store = LedgerStore(spark, store_root)
     return (stream.writeStream.foreachBatch(lambda rows, batch: store.ingest_statements(rows, accounts, batch))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

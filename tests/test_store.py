@@ -8,9 +8,11 @@ from collections import Counter
 
 import pytest
 
-from ledgerflow.plans.ledger import build_ledger, cash_flow_report
+from ledgerflow.operators.clean import normalize_bank_statement
+from ledgerflow.operators.ledger import dedupe_statements
+from ledgerflow.plans.ledger import build_ledger, cash_flow_report, ruled_bank_rows
 from ledgerflow.sources import tables
-from ledgerflow.streaming.jobs import refresh_ledger
+from ledgerflow.streaming.jobs import refresh_ledger, statement_stream
 from ledgerflow.streaming.store import LedgerStore
 
 CUT = dt.datetime(2023, 7, 1)
@@ -133,3 +135,15 @@ def test_compacted_store_holds_each_month_once_and_goes_on(spark, inputs, tmp_pa
     assert not refresh_ledger(LedgerStore(spark, root), bank, card, accounts, CUT)
     assert refresh_ledger(LedgerStore(spark, root), bank, card, accounts)
     assert _bag(store.ledger()) == _bag(build_ledger(bank, card, accounts).select(*store.ledger().columns))
+
+
+def test_stream_takes_in_all_arrived_files_at_once(spark, inputs, tmp_path):
+    """The number of micro-batches doesn't follow the number of files that the same rows are written in."""
+    bank, _, accounts = inputs
+    landing, store, progress = (str(tmp_path / name) for name in ("landing", "store", "progress"))
+    for number, rows in enumerate([bank.filter(f"exported_at < '{CUT}'"), bank.filter(f"exported_at >= '{CUT}'")]):
+        rows.repartition(3).write.parquet(f"{landing}/arrival={number}")
+        statement_stream(spark, landing, accounts, store, progress).awaitTermination()
+        assert len([name for name in os.listdir(f"{progress}/commits") if name.isdigit()]) == number + 1
+    ruled = ruled_bank_rows(normalize_bank_statement(bank), accounts)
+    assert _bag(LedgerStore(spark, store).statements()) == _bag(dedupe_statements(ruled))
