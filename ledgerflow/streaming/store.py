@@ -45,7 +45,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerflow.functions.money import MONEY_TYPE
-from ledgerflow.operators.clean import normalize_bank_statement, normalize_card_statement, statement_rejects, validate_statements
+from ledgerflow.operators.clean import listed_rejects, type_with_rejects
 from ledgerflow.operators.gaps import fill_date_gaps_in_months
 from ledgerflow.operators.ledger import (
     add_year_month,
@@ -95,8 +95,12 @@ class LedgerStore:
         return f"{self.root}/{name}"
 
     def _replace(self, df: DataFrame, name: str, batch: int, partition_by: Sequence[str] = ()) -> None:
-        """Write the batch's folder of a table in place of what a stopped run left there."""
+        """Write the batch's folder of a table in place of what a stopped run left there.
+        The rows of a folder below it are brought together first, so that the number of
+        files follows the data and not the number of tasks times months."""
         self._schemas[name] = df.schema
+        if partition_by:
+            df = df.hint("rebalance", *(F.col(c) for c in partition_by))
         (df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
            .parquet(f"{self.path(name)}/batch={batch}"))
 
@@ -166,8 +170,8 @@ class LedgerStore:
 
         months = {name: recorded(name, columns) for name, columns in _STATE_SCHEMAS.items()} | {"ledger": self.ledger()}
         for name, rows in months.items():
-            target._replace(rows.repartitionByRange("Year", "Month", "owner_id", "Date"), name, last, ["Year", "Month"])
-        target._replace(self.report().repartitionByRange("Year", "Month", "owner_id"), "report", last, ["Year", "Month"])
+            target._replace(rows, name, last, ["Year", "Month"])
+        target._replace(self.report(), "report", last, ["Year", "Month"])
         target._replace(self._spans(last), "bounds", last)
         target._replace(recorded("months").distinct(), "months", last)
         target._replace(recorded("quarantine"), "quarantine", last)
@@ -187,9 +191,9 @@ class LedgerStore:
     def ingest(self, bank: DataFrame, card: DataFrame, accounts: DataFrame, batch: int) -> bool:
         """Take in new raw bank and card rows as batch ``batch``.  Returns
         False, and changes nothing, when there are no rows.  The batch's rows
-        are cached while it is taken in, as several steps read them; a lost
-        cache block is recomputed from the source."""
-        bank, card = bank.persist(), card.persist()
+        are parsed once and cached while it is taken in, as several steps read
+        them; a lost cache block is recomputed from the source."""
+        bank, card = _typed_bank(bank).persist(), type_with_rejects(card, ["Amount"], ["Category", "Merchant"]).persist()
         try:
             return self._ingest(bank, card, accounts, batch)
         finally:
@@ -205,10 +209,10 @@ class LedgerStore:
         if pending.limit(1).count() == 0:
             return False
 
-        self._replace(validate_statements(bank, card), "quarantine", batch)
+        self._replace(listed_rejects(bank, "bank").unionByName(listed_rejects(card, "card")), "quarantine", batch)
         self._add_statements(bank, accounts, batch)
 
-        card_tx = conform_card_rows(normalize_card_statement(card), KEYS)
+        card_tx = conform_card_rows(card.filter("_ok"), KEYS)
         self._replace(_by_month(card_tx), "card", batch, ["Year", "Month"])
 
         added = self._transactions(batch, only=batch).filter(F.col("Date").isNotNull())
@@ -221,10 +225,10 @@ class LedgerStore:
 
     def _add_statements(self, bank: DataFrame, accounts: DataFrame, batch: int) -> None:
         """Keep the batch's readable bank rows that no earlier batch has."""
-        ruled = ruled_bank_rows(normalize_bank_statement(bank), accounts)
-        fresh = dedupe_statements(ruled, KEYS)
+        readable = bank.filter("_ok")
+        fresh = dedupe_statements(ruled_bank_rows(readable, accounts), KEYS)
         self._schemas["bank"] = _by_month(fresh).schema
-        seen = self._state("bank", batch - 1, _months_of(ruled))
+        seen = self._state("bank", batch - 1, _months_of(readable)) if batch else None
         if seen is not None:
             fresh = fresh.join(seen, _same(fresh, seen, _BANK_STATE), "left_anti")
         self._replace(_by_month(fresh), "bank", batch, ["Year", "Month"])
@@ -233,9 +237,9 @@ class LedgerStore:
         """Take in raw bank rows for ``statements`` and the quarantine alone,
         without a ledger.  Taking in a batch again replaces what it left; use
         a store of its own, as no files are recorded."""
-        bank = bank.persist()
+        bank = _typed_bank(bank).persist()
         try:
-            self._replace(statement_rejects(bank, "bank", BANK_MONEY), "quarantine", batch)
+            self._replace(listed_rejects(bank, "bank"), "quarantine", batch)
             self._add_statements(bank, accounts, batch)
         finally:
             bank.unpersist()
@@ -297,6 +301,10 @@ class LedgerStore:
         self._replace(monthly_cash_flow(sign_amounts(months), KEYS), "report", batch, ["Year", "Month"])
 
 
+def _typed_bank(rows: DataFrame) -> DataFrame:
+    return type_with_rejects(rows, BANK_MONEY, ["Description"])
+
+
 def _by_month(df: DataFrame) -> DataFrame:
     return df.withColumns({"Year": F.year("Date"), "Month": F.month("Date")})
 

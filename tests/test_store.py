@@ -147,3 +147,13 @@ def test_stream_takes_in_all_arrived_files_at_once(spark, inputs, tmp_path):
         assert len([name for name in os.listdir(f"{progress}/commits") if name.isdigit()]) == number + 1
     ruled = ruled_bank_rows(normalize_bank_statement(bank), accounts)
     assert _bag(LedgerStore(spark, store).statements()) == _bag(dedupe_statements(ruled))
+
+
+def test_months_are_not_scattered_over_files(spark, inputs, tmp_path):
+    bank, card, accounts = inputs
+    store = LedgerStore(spark, str(tmp_path / "store"))
+    assert refresh_ledger(store, bank.repartition(8), card.repartition(8), accounts)
+    for name in ("bank", "card", "ledger"):
+        months = [folder for folder, _, _ in os.walk(store.path(name)) if "Month=" in folder]
+        files = [name for folder in months for name in os.listdir(folder) if name.endswith(".parquet")]
+        assert months and len(files) == len(months)
