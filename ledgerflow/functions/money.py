@@ -29,25 +29,31 @@ def _missing_trimmed(c: Column | str, t: Column | str) -> Column:
     return _col(c).isNull() | (t == "") | (F.lower(t) == "nan")
 
 
+def plain_number(t: Column | str) -> Column:
+    """Trimmed money text with a plain minus, without commas and dollar signs."""
+    return F.translate(_col(t), "−,$", "-")
+
+
 def parse_money(c: Column | str) -> Column:
     """Decimal value of printed money; null when missing or unreadable."""
-    return parse_money_trimmed(c, unicode_trim(c))
+    return parse_plain_number(plain_number(unicode_trim(c)))
 
 
-def parse_money_trimmed(c: Column | str, t: Column | str) -> Column:
-    """``parse_money`` given the raw cell ``c`` and its trimmed text ``t``."""
-    digits = F.translate(_col(t), "−,$", "-")
-    return F.when(~_missing_trimmed(c, t) & digits.rlike(_NUMBER), digits.try_cast(MONEY_TYPE))
+def parse_plain_number(digits: Column | str) -> Column:
+    """``parse_money`` given the cell's ``plain_number``.  Missing text has no
+    digits, so it never has the form of a number."""
+    digits = _col(digits)
+    return F.when(digits.rlike(_NUMBER), digits.try_cast(MONEY_TYPE))
 
 
 def money_error(c: Column | str) -> Column:
     """True for present money text that does not read (``(5.00)``, ``--``)."""
-    return money_error_trimmed(c, unicode_trim(c))
+    return money_error_parsed(c, unicode_trim(c), parse_money(c))
 
 
-def money_error_trimmed(c: Column | str, t: Column | str) -> Column:
-    """``money_error`` given the raw cell ``c`` and its trimmed text ``t``."""
-    return ~_missing_trimmed(c, t) & parse_money_trimmed(c, t).isNull()
+def money_error_parsed(c: Column | str, t: Column | str, value: Column | str) -> Column:
+    """``money_error`` given the raw cell ``c``, its trimmed text ``t`` and its parsed ``value``."""
+    return _col(value).isNull() & ~_missing_trimmed(c, t)
 
 
 def parse_money_or_zero(c: Column | str) -> Column:

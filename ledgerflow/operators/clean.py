@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import blank_to_null, date_is_missing, money_error, statement_date_error, unicode_trim
 from ledgerflow.functions.dates import parse_statement_date_trimmed
-from ledgerflow.functions.money import money_error_trimmed, parse_money_trimmed
+from ledgerflow.functions.money import money_error_parsed, parse_plain_number, plain_number
 from ledgerflow.schemas import BANK_MONEY
 
 MISSING_DATE = "missing_date"
@@ -28,21 +28,24 @@ def _present(df: DataFrame, cols: Sequence[str]) -> list[str]:
 
 
 def _typed(df: DataFrame, money: Sequence[str], text: Sequence[str]) -> DataFrame:
-    """Parse each row once.  Trimmed text is computed in its own projection;
-    the parsed values and the row's ``_ok`` flag then come out of a single
-    one-row ``inline`` generator, above which a filter on ``_ok`` stays (a
-    filter is never pushed beneath a generator's output), so the parse is not
-    repeated in the filter."""
+    """Parse each row once.  Trimmed text, and then the parsed values, are
+    computed in projections of their own, as the steps above them read them
+    more than once; the values and the row's ``_ok`` flag then come out of a
+    single one-row ``inline`` generator, above which a filter on ``_ok`` stays
+    (a filter is never pushed beneath a generator's output), so the parse is
+    not repeated in the filter."""
     present = _present(df, money)
-    trimmed = [c for c in ["Date", *present]]
-    pre = df.withColumns({f"_t_{c}": unicode_trim(c) for c in trimmed})
-    ok = parse_statement_date_trimmed("_t_Date").isNotNull()
+    trimmed = df.withColumns({f"_t_{c}": unicode_trim(c) for c in ["Date", *present]})
+    plain = trimmed.withColumns({f"_n_{c}": plain_number(f"_t_{c}") for c in present})
+    pre = plain.withColumns({"_v_Date": parse_statement_date_trimmed("_t_Date"),
+                             **{f"_v_{c}": parse_plain_number(f"_n_{c}") for c in present}})
+    ok = F.col("_v_Date").isNotNull()
     for c in present:
-        ok = ok & ~money_error_trimmed(c, f"_t_{c}")
+        ok = ok & ~money_error_parsed(c, f"_t_{c}", f"_v_{c}")
     values = {
-        "Date": parse_statement_date_trimmed("_t_Date"),
+        "Date": F.col("_v_Date"),
         **{c: blank_to_null(c) for c in text},
-        **{c: parse_money_trimmed(c, f"_t_{c}") for c in present},
+        **{c: F.col(f"_v_{c}") for c in present},
         "_ok": ok,
     }
     keep = [c for c in df.columns if c not in values]

@@ -4,8 +4,12 @@ the result is written or collected).  Jobs that persist tables or cut lineage
 are expected to run while they are built and are left out of the second
 check."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
+from ledgerflow.operators.clean import type_bank_rows
 from test_oracles import CASES
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas",
@@ -42,3 +46,17 @@ def test_building_a_plan_starts_no_job(spark, sf_small, name):
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
     assert started == []
+
+
+def test_a_cell_is_parsed_once(spark):
+    """The value of a cell and the check of its row come from one parse."""
+    rows = spark.createDataFrame(
+        [("Jul 4, 2023", "a", "\u2212$1,234.50", " NaN ", ""), ("Jul 5, 2023", "b", "$", None, "7"), ("Feb 30, 2023", "c", None, "1", None)],
+        "Date string, Description string, Withdrawals string, Deposits string, Balance string")
+    typed = type_bank_rows(rows)
+    assert [tuple(r) for r in typed.collect()] == [
+        (dt.date(2023, 7, 4), "a", Decimal("-1234.50"), None, None, True),
+        (dt.date(2023, 7, 5), "b", None, None, Decimal("7.00"), False),
+        (None, "c", None, Decimal("1.00"), None, False)]
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("gettimestamp("), plan.count("try_cast("), plan.count("translate(")) == (1, 3, 3), plan
